@@ -80,6 +80,6 @@ def expand_counts(
     spread = chunks.repartition(parts)
     out = spread.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        (F.explode(F.sequence(F.col(lo), F.col(hi))) + F.lit(start)).alias(name),
+        F.explode(F.sequence(F.col(lo), F.col(hi))).alias(name),
     )
-    return out
+    return out.withColumn(name, F.col(name) + F.lit(start)) if start else out
