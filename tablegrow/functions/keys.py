@@ -84,3 +84,20 @@ def parse_key(text: Column | str) -> Column:
     """Integer value of a key text after trimming blanks; NULL if it is not numeric."""
     t = F.trim(_col(text).cast("string"))
     return F.when(t.rlike(NUMERIC_KEY_PATTERN), t.try_cast("long"))
+
+
+def key_text(value: int | None, width: int | None) -> str | None:
+    """Driver-side twin of :func:`format_key` for one value (run logs, reservations)."""
+    if value is None:
+        return None
+    if width is None:
+        return str(value)
+    digits = str(abs(value))
+    if len(digits) > width:
+        raise ValueError(f"key {value} does not fit into {width} digits")
+    return ("-" if value < 0 else " ") + digits.zfill(width)
+
+
+def key_fits_width(value: int, width: int | None) -> bool:
+    """True when ``value`` can be written with ``width`` digits (always, without a width)."""
+    return width is None or len(str(abs(value))) <= width

@@ -89,6 +89,8 @@ def append_rows(df: DataFrame, target: str) -> DataFrame:
             spark.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {view}")
         finally:
             spark.catalog.dropTempView(view)
+    if not is_path(target):
+        spark.catalog.refreshTable(target)
     return rows
 
 
@@ -142,3 +144,12 @@ def append_once(df: DataFrame, target: str, run_id: str, info: dict | None = Non
     record = dict(info or {})
     record["files"] = moved
     return fs.create_new(marker, json.dumps(record, default=str))
+
+
+def record_run(spark: SparkSession, target: str, run_id: str, info: dict | None = None) -> bool:
+    """Commit ``run_id`` on ``target`` without adding rows (a run that had nothing to append)."""
+    fs = FileSystem(spark, target)
+    fs.mkdirs(f"{target}/{COMMITS_DIR}")
+    record = dict(info or {})
+    record["files"] = []
+    return fs.create_new(f"{target}/{COMMITS_DIR}/{run_id}", json.dumps(record, default=str))
