@@ -1,6 +1,6 @@
 """DataFrame operators for generating rows and growing tables."""
 
-from tablegrow.operators.amplify import amplify, amplify_by_factor, clone_rows, fan_out
+from tablegrow.operators.cloning import amplify, amplify_by_factor, clone_rows, fan_out
 from tablegrow.operators.columns import (
     KeySpec,
     carry_columns,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablegrow.functions.keys import format_key
 from tablegrow.functions.sql import register_sql_functions
 from tablegrow.functions.text import join_list, quote_wrap
-from tablegrow.operators.amplify import amplify, amplify_by_factor, clone_rows
+from tablegrow.operators.cloning import amplify, amplify_by_factor, clone_rows
 from tablegrow.operators.columns import KeySpec, carry_columns, rekey, reset_columns
 from tablegrow.operators.cube import group_cube
 from tablegrow.operators.ordering import first_rows, limit_rows, number_rows, sort_rows, top_k

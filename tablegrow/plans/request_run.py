@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegrow.functions.keys import key_fits_width, key_text
-from tablegrow.operators.amplify import amplify
+from tablegrow.operators.cloning import amplify
 from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
 from tablegrow.operators.ordering import source_order
 from tablegrow.plans.dictionary import resolve_request_tables, table_defaults
-from tablegrow.plans.requests import request_checks
+from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, request_checks
 from tablegrow.sources.sinks import COMMITS_DIR, append_once, append_rows, committed_runs, record_run
 from tablegrow.sources.storage import FileSystem, materialize
 from tablegrow.sources.tables import read_table
@@ -115,12 +115,14 @@ def apply_request(
     return entry, staged
 
 
-def pending_requests(requests: DataFrame, dictionary: DataFrame, data: DataFrame) -> list:
+def pending_requests(
+    requests: DataFrame, dictionary: DataFrame, data: DataFrame, stored: tuple[str, str] = (STORED_OWNER, STORED_TABLE)
+) -> list:
     """Requests with their check result and resolved table, in the order they apply.
 
     The queue is a bounded control table, so it is fetched to the driver.
     """
-    checks = request_checks(requests, dictionary, data)
+    checks = request_checks(requests, dictionary, data, stored)
     resolved = resolve_request_tables(requests, dictionary, exact=False).select("request_id", "t_owner", "t_table")
     rows = (
         requests.join(checks, "request_id")
@@ -139,16 +141,19 @@ def run_requests(
     run_name: str = "amplify",
     quarantine: str | None = None,
     order_first: str | None = None,
+    stored: tuple[str, str] = (STORED_OWNER, STORED_TABLE),
 ) -> tuple[DataFrame, DataFrame]:
     """Apply every accepted request in order; return (new rows with request_id, run log).
 
+    ``stored`` is the (owner, table) under which the dictionary describes ``table``.
+
     Rejected requests are appended with their reason to ``quarantine`` when
     given.  The log has one row per request: status, reason, rows added, the
     key base used and the first and last new key.
     """
     started = run_start(spark, table, run_name)
     data = read_table(spark, table)
-    rows = pending_requests(requests, dictionary, data)
+    rows = pending_requests(requests, dictionary, data, stored)
     entries: list[LogEntry] = []
     frames: list[DataFrame] = []
     for req in rows:

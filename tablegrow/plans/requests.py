@@ -214,8 +214,13 @@ def column_key_defects(data: DataFrame) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.cu", "e.bad")
 
 
-def request_checks(requests: DataFrame, d: DataFrame, data: DataFrame) -> DataFrame:
-    """Status and first failing reason of every request, against the dictionary and the stored table."""
+def request_checks(
+    requests: DataFrame, d: DataFrame, data: DataFrame, stored: tuple[str, str] = (STORED_OWNER, STORED_TABLE)
+) -> DataFrame:
+    """Status and first failing reason of every request, against the dictionary and the stored table.
+
+    ``stored`` is the (owner, table) of the dictionary table whose rows ``data`` holds.
+    """
     upper_list = lambda c: F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), lambda x: F.upper(x))
     resolved = resolve_request_tables(requests, d, exact=False)
 
@@ -246,7 +251,7 @@ def request_checks(requests: DataFrame, d: DataFrame, data: DataFrame) -> DataFr
         F.when(n.isNull() | (n < 0), F.lit("bad_count"))
         .when(F.col("n_owners") == 0, F.lit("unknown_table"))
         .when(F.col("owner").isNull() & (F.col("n_owners") >= 2), F.lit("ambiguous_table"))
-        .when((F.col("t_owner") != STORED_OWNER) | (F.col("t_table") != STORED_TABLE), F.lit("no_data"))
+        .when((F.col("t_owner") != stored[0]) | (F.col("t_table") != stored[1]), F.lit("no_data"))
         .when(F.coalesce(F.col("n_bad"), F.lit(0)) > 0, F.lit("bad_column"))
         .when(F.coalesce(F.size(F.col("extend_cols")), F.lit(0)) <= 0, F.lit("no_key"))
         .when(F.size(F.array_intersect(ext, dflt)) > 0, F.lit("conflict"))
