@@ -5,6 +5,8 @@ copy ``j`` gets key ``base + j`` and keeps its other values.  ``amplify`` makes
 exactly ``n`` rows even when ``n > m``: row ``j`` copies source row
 ``(j - 1) mod m + 1``.  Both return only the new rows, in the input's column
 order; appending them is the caller's choice (see ``tablegrow.sources.sinks``).
+The rows are read from files written once in the checkpoint folder, with keys
+from literals, so appending them to their own source cannot change them.
 
 Fan-out strategy for ``n > m``:
 
@@ -37,7 +39,7 @@ from tablegrow.operators.columns import (
     resolve_columns,
     resolve_keys,
 )
-from tablegrow.operators.ordering import SMALL_TOP_K, first_rows, number_rows_counted
+from tablegrow.operators.ordering import first_rows_counted, number_rows_counted
 
 J = "__tg_j"
 SRC = "__tg_src"
@@ -101,7 +103,7 @@ def clone_rows(
     bases = _bases(df, specs)
     if n == 0:
         return _empty(df, specs, bases, reset)
-    picked = first_rows(df, order_by, n, name=J)
+    picked, _ = first_rows_counted(df, order_by, n, J)
     return _finish(picked, df.columns, specs, bases, reset)
 
 
@@ -145,18 +147,33 @@ def amplify(
     bases = _bases(df, specs)
     if n == 0:
         return _empty(df, specs, bases, reset)
-    if n <= SMALL_TOP_K:
-        # The first n rows fit one task; when the table has fewer, they are all of it.
-        numbered = first_rows(df, order_by, n, name=RN)
-        m = numbered.count()
-    else:
-        numbered, m = number_rows_counted(df, order_by, RN)
+    # The first n rows; when the table has fewer, they are all of it, numbered 1..m.
+    numbered, m = first_rows_counted(df, order_by, n, RN)
     if m == 0:
         raise ValueError("cannot make rows from an empty table")
     rows = fan_out(numbered, m, n, RN)
     return _finish(rows, df.columns, specs, bases, reset)
 
 
+def amplify_by_factor_counted(
+    df: DataFrame,
+    factor: int,
+    order_by: Sequence,
+    keys: Mapping[str, KeySpec | int | None],
+    defaults: Mapping[str, Any] | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`amplify_by_factor` that also returns the source row count m."""
+    if factor < 0:
+        raise ValueError("the factor cannot be negative")
+    specs, reset = _plan(df, keys, defaults)
+    bases = _bases(df, specs)
+    numbered, m = number_rows_counted(df, order_by, RN)
+    if m == 0 or factor == 0:
+        return _empty(df, specs, bases, reset), m
+    rows = fan_out(numbered, m, factor * m, RN)
+    return _finish(rows, df.columns, specs, bases, reset), m
+
+
 def amplify_by_factor(
     df: DataFrame,
     factor: int,
@@ -170,12 +187,4 @@ def amplify_by_factor(
     table first: the count falls out of the numbering pass.  An empty table
     gives no rows.
     """
-    if factor < 0:
-        raise ValueError("the factor cannot be negative")
-    specs, reset = _plan(df, keys, defaults)
-    bases = _bases(df, specs)
-    numbered, m = number_rows_counted(df, order_by, RN)
-    if m == 0 or factor == 0:
-        return _empty(df, specs, bases, reset)
-    rows = fan_out(numbered, m, factor * m, RN)
-    return _finish(rows, df.columns, specs, bases, reset)
+    return amplify_by_factor_counted(df, factor, order_by, keys, defaults)[0]

@@ -139,23 +139,82 @@ def number_rows(df: DataFrame, order_by: Sequence[OrderItem], name: str = "rn")
     return number_rows_counted(df, order_by, name)[0]
 
 
-def first_rows(df: DataFrame, order_by: Sequence[OrderItem], k: int, name: str | None = "rn") -> DataFrame:
-    """The first ``k`` rows in ascending, NULLs-last order, numbered 1..k in ``name``.
-
-    Small ``k`` uses Spark's top-k (each task keeps k rows, one task merges and
-    numbers at most k x tasks rows).  Large ``k`` numbers the table across the
-    cluster and keeps positions up to k, never gathering k rows in one task.
+# Rows sampled to place the cut in front of a large top-k; the sample is sorted in one task.
+CUT_SAMPLE_ROWS = 20_000
+
+
+def _not_after(cols: Sequence[str], values: Sequence) -> Column:
+    """Rows whose order tuple (ascending, NULL last) is at most ``values``."""
+    cond = None
+    for c, v in reversed(list(zip(cols, values))):
+        col = F.col(f"`{c}`")
+        if v is None:
+            lt, eq = col.isNotNull(), col.isNull()
+        else:
+            lit = F.lit(v)
+            lt, eq = col.isNotNull() & (col < lit), col.isNotNull() & (col == lit)
+        cond = (lt | eq) if cond is None else (lt | (eq & cond))
+    return cond
+
+
+def _prefix_cut(df: DataFrame, order_by: Sequence[OrderItem], k: int) -> tuple[Column | None, int]:
+    """A filter keeping a prefix of the order that holds at least k rows, and the row count m.
+
+    The cut is the order tuple found a little past position k / m in a sorted
+    sample of about ``CUT_SAMPLE_ROWS`` rows.  ``None`` when no cut applies: k
+    covers the table, or the order has expressions or complex types.
+    """
+    m = df.count()
+    if m <= k or not all(isinstance(c, (str, int)) and not isinstance(c, bool) for c in order_by):
+        return None, m
+    names = [df.columns[c - 1] if isinstance(c, int) else c for c in order_by]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if any(types[n].typeName() in ("array", "map", "struct", "binary", "variant") for n in names):
+        return None, m
+    fraction = min(1.0, CUT_SAMPLE_ROWS / m)
+    position = int(k * fraction * 1.1) + 50
+    sample = df.select(*[F.col(f"`{n}`") for n in names]).sample(fraction=fraction, seed=TIE_SEED)
+    row = sample.orderBy(*order_columns(sample, names)).offset(position).limit(1).collect()
+    if not row:
+        return None, m
+    return _not_after(names, list(row[0])), m
+
+
+def first_rows_counted(
+    df: DataFrame, order_by: Sequence[OrderItem], k: int, name: str = "rn"
+) -> tuple[DataFrame, int]:
+    """The first ``k`` rows in ascending, NULLs-last order numbered 1..k, and how many there are.
+
+    Small ``k`` uses Spark's top-k: each task keeps k rows and one task merges
+    and numbers at most k per task.  Large ``k`` first drops every row behind a
+    cut estimated from a sample (a streaming filter), then numbers the rest
+    across the cluster; if the cut kept fewer than k rows the whole table is
+    numbered instead, so the result is always exact.  Either way the rows are
+    read back from files written once, so appending them to the source table
+    cannot change them.
     """
     if k < 0:
         raise ValueError("k cannot be negative")
-    label = name or "__tg_rn"
-    _check_name(df, label)
+    _check_name(df, name)
     if k <= SMALL_TOP_K:
         keys = order_columns(df, order_by)
         top = df.orderBy(*keys).limit(k)
-        out = top.withColumn(label, F.row_number().over(Window.orderBy(*order_columns(top, order_by))).cast("long"))
-    else:
-        out, _ = number_rows_counted(df, order_by, label, below=k)
+        numbered = top.withColumn(name, F.row_number().over(Window.orderBy(*order_columns(top, order_by))).cast("long"))
+        out = materialize(numbered, "first")
+        return out, out.count()
+    cut, m = _prefix_cut(df, order_by, k)
+    if cut is not None:
+        out, total = number_rows_counted(df.where(cut), order_by, name, below=k)
+        if total >= k:
+            return out, k
+    out, total = number_rows_counted(df, order_by, name, below=k)
+    return out, min(k, total)
+
+
+def first_rows(df: DataFrame, order_by: Sequence[OrderItem], k: int, name: str | None = "rn") -> DataFrame:
+    """The first ``k`` rows in ascending, NULLs-last order, numbered 1..k in ``name`` (see :func:`first_rows_counted`)."""
+    label = name or "__tg_rn"
+    out, _ = first_rows_counted(df, order_by, k, label)
     return out if name else out.drop(label)
 
 

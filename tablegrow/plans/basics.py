@@ -18,7 +18,6 @@ from tablegrow.operators.columns import KeySpec, carry_columns, rekey, reset_col
 from tablegrow.operators.cube import group_cube
 from tablegrow.operators.ordering import first_rows, limit_rows, number_rows, sort_rows, top_k
 from tablegrow.sources.sinks import append_rows
-from tablegrow.sources.storage import materialize
 from tablegrow.sources.tables import read_table, table_path, table_scan
 
 # Key base and width of the original clone statement: new keys 20000137, 20000138, ...
@@ -230,11 +229,9 @@ def lowest_orders_cloned(
     new = clone_rows(
         orders, n, ["o_orderkey"], {"o_orderkey": KeySpec(REFERENCE_KEY_BASE, REFERENCE_KEY_WIDTH)}
     )
-    if target is None:
-        return new
-    staged = materialize(new, "clone")
-    append_rows(staged, target)
-    return staged
+    if target is not None:
+        append_rows(new, target)
+    return new
 
 
 ORDERS_AMPLIFIED_SQL = f"""

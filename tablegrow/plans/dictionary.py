@@ -173,6 +173,21 @@ def carry_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
              "carried_cols", "n_carried")
 
 
+def default_literals(d: DataFrame, owner: str, table: str, columns: Sequence[str]) -> dict[str, str | None]:
+    """The literal text each column resets to (None for NULL, SYSDATE or no default)."""
+    if not columns:
+        return {}
+    kind, value = parse_default(F.col("data_default"))
+    rows = (
+        d.where((F.col("owner") == owner) & (F.col("table_name") == table))
+        .where(F.upper("column_name").isin([c.upper() for c in columns]))
+        .select(F.upper("column_name").alias("c"), kind.alias("kind"), value.alias("value"))
+        .collect()
+    )
+    found = {r["c"]: r["value"] if r["kind"] == "literal" else None for r in rows}
+    return {c: found.get(c.upper()) for c in columns}
+
+
 def table_defaults(
     d: DataFrame,
     data: DataFrame,

@@ -25,7 +25,7 @@ from tablegrow.functions.keys import key_fits_width, key_text
 from tablegrow.operators.cloning import amplify
 from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
 from tablegrow.operators.ordering import source_order
-from tablegrow.plans.dictionary import resolve_request_tables, table_defaults
+from tablegrow.plans.dictionary import default_literals, resolve_request_tables, table_defaults
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, request_checks
 from tablegrow.sources.sinks import COMMITS_DIR, append_once, append_rows, committed_runs, record_run
 from tablegrow.sources.storage import FileSystem, materialize
@@ -66,6 +66,40 @@ def _committed_rows(spark: SparkSession, table: str, schema, info: dict) -> Data
     return spark.read.schema(schema).parquet(*[f"{table}/{f}" for f in files])
 
 
+class KeyMaxima:
+    """Greatest integer key per column of the table as the run has left it so far.
+
+    A column's maximum is read from the data the first time a request derives
+    a base from it; afterwards every append updates it from what was written
+    (new keys ``base + 1 .. base + n``, reset literals), so later requests need
+    no scan of the whole table for it.
+    """
+
+    def __init__(self):
+        self._max: dict[str, int] = {}
+
+    def bases(self, current: DataFrame, columns: list[str]) -> dict[str, int]:
+        missing = [c for c in columns if c not in self._max]
+        if missing:
+            self._max.update(derive_bases(current, missing))
+        return {c: self._max[c] for c in columns}
+
+    def appended(self, keys: dict[str, int], n: int, resets: dict[str, object]) -> None:
+        for c, base in keys.items():
+            if c in self._max and n > 0:
+                self._max[c] = max(self._max[c], base + n)
+        for c, value in resets.items():
+            if c not in self._max:
+                continue
+            text = None if value is None else str(value).strip()
+            if text is None:
+                continue
+            if text.lstrip("+-").isdigit() and text.isascii():
+                self._max[c] = max(self._max[c], int(text))
+            else:
+                del self._max[c]
+
+
 def apply_request(
     spark: SparkSession,
     table: str,
@@ -74,6 +108,8 @@ def apply_request(
     run_name: str,
     started: dt.datetime,
     order_first: str | None = None,
+    committed: dict | None = None,
+    maxima: KeyMaxima | None = None,
 ) -> tuple[LogEntry, DataFrame | None]:
     """Apply one accepted request to ``table``; return its log entry and its new rows.
 
@@ -83,7 +119,10 @@ def apply_request(
     """
     rid = int(request["request_id"])
     run_id = f"{run_name}-{rid}"
-    done = committed_runs(spark, table).get(run_id)
+    if committed is None:
+        committed = committed_runs(spark, table)
+    maxima = maxima or KeyMaxima()
+    done = committed.get(run_id)
     current = read_table(spark, table)
     if done is not None:
         entry = LogEntry(**{k: done.get(k) for k in LogEntry.__dataclass_fields__})
@@ -96,7 +135,7 @@ def apply_request(
     if request["key_base"] is not None:
         bases = {c: int(request["key_base"]) for c in keys}
     else:
-        bases = derive_bases(current, keys)
+        bases = maxima.bases(current, keys)
     base = bases[keys[0]]
     if n > 0 and any(not key_fits_width(bases[c] + n, width) for c in keys):
         entry = LogEntry(rid, "rejected", "overflow")
@@ -109,10 +148,11 @@ def apply_request(
     defaults = table_defaults(dictionary, current, request["t_owner"], request["t_table"], resets, started)
     specs = {c: KeySpec(bases[c], width) for c in keys}
     order = source_order(current, order_first or keys[0])
-    staged = materialize(amplify(current, n, order, specs, defaults), "request")
+    new = amplify(current, n, order, specs, defaults)
     entry = LogEntry(rid, "accepted", None, n, base, key_text(base + 1, width), key_text(base + n, width))
-    append_once(staged, table, run_id, asdict(entry))
-    return entry, staged
+    append_once(new, table, run_id, asdict(entry))
+    maxima.appended(bases, n, default_literals(dictionary, request["t_owner"], request["t_table"], resets))
+    return entry, _committed_rows(spark, table, current.schema, committed_runs(spark, table, run_id)[run_id])
 
 
 def pending_requests(
@@ -154,13 +194,17 @@ def run_requests(
     started = run_start(spark, table, run_name)
     data = read_table(spark, table)
     rows = pending_requests(requests, dictionary, data, stored)
+    committed = committed_runs(spark, table)
+    maxima = KeyMaxima()
     entries: list[LogEntry] = []
     frames: list[DataFrame] = []
     for req in rows:
         if req["status"] != "accepted":
             entries.append(LogEntry(int(req["request_id"]), req["status"], req["reason"]))
             continue
-        entry, new = apply_request(spark, table, req, dictionary, run_name, started, order_first)
+        entry, new = apply_request(
+            spark, table, req, dictionary, run_name, started, order_first, committed, maxima
+        )
         entries.append(entry)
         if new is not None:
             frames.append(new.select(F.lit(entry.request_id).cast("long").alias("request_id"), *new.columns))

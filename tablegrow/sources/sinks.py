@@ -94,12 +94,19 @@ def append_rows(df: DataFrame, target: str) -> DataFrame:
     return rows
 
 
-def committed_runs(spark: SparkSession, target: str) -> dict[str, dict]:
-    """Run ids committed to a folder by :func:`append_once`, with what each recorded."""
+def committed_runs(spark: SparkSession, target: str, run_id: str | None = None) -> dict[str, dict]:
+    """Run ids committed to a folder by :func:`append_once`, with what each recorded.
+
+    With ``run_id`` only that run is read (an empty dict if it is not committed).
+    """
     fs = FileSystem(spark, target)
+    names = fs.list(f"{target}/{COMMITS_DIR}") if run_id is None else [run_id]
     out = {}
-    for name in fs.list(f"{target}/{COMMITS_DIR}"):
-        out[name] = json.loads(fs.read_text(f"{target}/{COMMITS_DIR}/{name}") or "{}")
+    for name in names:
+        path = f"{target}/{COMMITS_DIR}/{name}"
+        if run_id is not None and not fs.exists(path):
+            continue
+        out[name] = json.loads(fs.read_text(path) or "{}")
     return out
 
 

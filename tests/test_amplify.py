@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from tablegrow.operators import cloning as amp
+from tablegrow.operators import ordering
 from tablegrow.operators.cloning import amplify, amplify_by_factor, clone_rows
 from tablegrow.operators.columns import KeySpec, carry_columns, rekey, reset_columns
 
@@ -60,7 +61,7 @@ def test_amplify_cycles_through_the_source(spark, monkeypatch, force_join):
 @pytest.mark.parametrize("small", [True, False])
 def test_amplify_equals_clone_when_n_fits(spark, monkeypatch, small):
     if not small:
-        monkeypatch.setattr(amp, "SMALL_TOP_K", 0)
+        monkeypatch.setattr(ordering, "SMALL_TOP_K", 0)
     assert ordered(amplify(seed(spark), 3, [KEY], REF)) == ordered(clone_rows(seed(spark), 3, [KEY], REF))
 
 

@@ -108,3 +108,25 @@ def test_source_order_puts_first_column_first(spark):
     assert source_order(df, "key") == ["KEY", "a", "c"]
     with pytest.raises(ValueError):
         source_order(df, "nope")
+
+
+@pytest.mark.parametrize("k", [5, 150, 299, 300, 1000])
+def test_large_first_rows_with_cut_is_exact(spark, monkeypatch, k):
+    monkeypatch.setattr(ordering, "SMALL_TOP_K", -1)
+    monkeypatch.setattr(ordering, "CUT_SAMPLE_ROWS", 40)
+    rows = [(None if i % 9 == 0 else ("hot" if i % 3 == 0 else f"s{i % 23}"), float(i % 5) if i % 7 else None, i % 4)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "a string, b double, c int").repartition(3)
+    got, count = ordering.first_rows_counted(df, ["a", "b", "c"], k, "rn")
+    expected = sorted(rows, key=_sort_key)[:k]
+    assert count == len(expected)
+    assert [tuple(r)[:3] for r in sorted(got.collect(), key=lambda r: r["rn"])] == expected
+
+
+def test_large_first_rows_falls_back_when_cut_is_too_tight(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_TOP_K", -1)
+    monkeypatch.setattr(ordering, "_prefix_cut", lambda df, order_by, k: (F.col("i") < 3, 100))
+    df = spark.createDataFrame([(i,) for i in range(100)], "i int")
+    got, count = ordering.first_rows_counted(df, ["i"], 10, "rn")
+    assert count == 10
+    assert sorted(r["i"] for r in got.collect()) == list(range(10))
