@@ -173,6 +173,47 @@ def pending_requests(
     return rows
 
 
+def apply_pending(
+    spark: SparkSession,
+    table: str,
+    rows: list,
+    dictionary: DataFrame,
+    run_name: str,
+    started: dt.datetime,
+    order_first: str | None = None,
+    maxima: KeyMaxima | None = None,
+) -> tuple[list[LogEntry], list[DataFrame]]:
+    """Apply checked requests in the given order; return their log entries and new rows (with request_id)."""
+    committed = committed_runs(spark, table)
+    maxima = maxima or KeyMaxima()
+    entries: list[LogEntry] = []
+    frames: list[DataFrame] = []
+    for req in rows:
+        if req["status"] != "accepted":
+            entries.append(LogEntry(int(req["request_id"]), req["status"], req["reason"]))
+            continue
+        entry, new = apply_request(
+            spark, table, req, dictionary, run_name, started, order_first, committed, maxima
+        )
+        entries.append(entry)
+        if new is not None:
+            frames.append(new.select(F.lit(entry.request_id).cast("long").alias("request_id"), *new.columns))
+    return entries, frames
+
+
+def log_frame(spark: SparkSession, entries: list[LogEntry]) -> DataFrame:
+    return spark.createDataFrame([tuple(asdict(e).values()) for e in entries], LOG_SCHEMA)
+
+
+def union_new_rows(data: DataFrame, frames: list[DataFrame]) -> DataFrame:
+    if not frames:
+        return data.limit(0).select(F.lit(None).cast("long").alias("request_id"), *data.columns)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def run_requests(
     spark: SparkSession,
     table: str,
@@ -186,7 +227,6 @@ def run_requests(
     """Apply every accepted request in order; return (new rows with request_id, run log).
 
     ``stored`` is the (owner, table) under which the dictionary describes ``table``.
-
     Rejected requests are appended with their reason to ``quarantine`` when
     given.  The log has one row per request: status, reason, rows added, the
     key base used and the first and last new key.
@@ -194,28 +234,9 @@ def run_requests(
     started = run_start(spark, table, run_name)
     data = read_table(spark, table)
     rows = pending_requests(requests, dictionary, data, stored)
-    committed = committed_runs(spark, table)
-    maxima = KeyMaxima()
-    entries: list[LogEntry] = []
-    frames: list[DataFrame] = []
-    for req in rows:
-        if req["status"] != "accepted":
-            entries.append(LogEntry(int(req["request_id"]), req["status"], req["reason"]))
-            continue
-        entry, new = apply_request(
-            spark, table, req, dictionary, run_name, started, order_first, committed, maxima
-        )
-        entries.append(entry)
-        if new is not None:
-            frames.append(new.select(F.lit(entry.request_id).cast("long").alias("request_id"), *new.columns))
-    log = spark.createDataFrame([tuple(asdict(e).values()) for e in entries], LOG_SCHEMA)
+    entries, frames = apply_pending(spark, table, rows, dictionary, run_name, started, order_first)
+    log = log_frame(spark, entries)
     if quarantine is not None:
         rejected = log.where(F.col("status") == "rejected").select("request_id", "reason")
         append_rows(materialize(rejected.join(requests, "request_id"), "quarantine"), quarantine)
-    if frames:
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-    else:
-        out = data.limit(0).select(F.lit(None).cast("long").alias("request_id"), *data.columns)
-    return out, log
+    return union_new_rows(data, frames), log
