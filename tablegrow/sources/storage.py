@@ -8,6 +8,7 @@ recomputing a sort whose sampling could come out differently.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +65,30 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._p(src), self._p(dst)))
 
+    def _local(self, path: str) -> str | None:
+        """The plain local path when ``path`` is on the local file system, else None."""
+        if str(self._fs.getScheme()) != "file":
+            return None
+        return str(self._fs.pathToFile(self._p(path)).getPath()) if hasattr(self._fs, "pathToFile") else (
+            str(self._p(path).toUri().getPath())
+        )
+
     def create_new(self, path: str, text: str) -> bool:
-        """Create a file with ``text`` unless it exists; False when it already did."""
+        """Create a file with ``text`` unless it exists; False when it already did.
+
+        The check and the creation are one atomic step: on the local file
+        system through an exclusive open, elsewhere through the file system's
+        create-without-overwrite (atomic on HDFS).
+        """
+        local = self._local(path)
+        if local is not None:
+            try:
+                fd = os.open(local, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
+            except FileExistsError:
+                return False
+            with os.fdopen(fd, "w", encoding="utf-8") as out:
+                out.write(text)
+            return True
         try:
             out = self._fs.create(self._p(path), False)
         except Exception:
