@@ -20,9 +20,9 @@ from tablegrow.operators.ordering import first_rows, limit_rows, number_rows, so
 from tablegrow.sources.sinks import append_rows
 from tablegrow.sources.tables import read_table, table_path, table_scan
 
-# Key base and width of the original clone statement: new keys 20000137, 20000138, ...
-REFERENCE_KEY_BASE = 20000136
-REFERENCE_KEY_WIDTH = 11
+# Key base and width of the standard contract clone: new keys 20000137, 20000138, ...
+CLONE_KEY_BASE = 20000136
+CLONE_KEY_WIDTH = 11
 
 ORDER_COLUMNS = "o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority"
 LINEITEM_ORDER = (
@@ -91,7 +91,7 @@ FROM orders
 def orders_rekeyed_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace o_orderkey by 20000136 + position in (o_totalprice, o_orderkey) order."""
     orders = _table(spark, tables_dir, "orders")
-    return rekey(orders, ["o_totalprice", "o_orderkey"], {"o_orderkey": KeySpec(REFERENCE_KEY_BASE)})
+    return rekey(orders, ["o_totalprice", "o_orderkey"], {"o_orderkey": KeySpec(CLONE_KEY_BASE)})
 
 
 OPEN_ORDER_COUNT_SQL = "SELECT count(nullif(o_orderstatus, 'F')) AS n FROM orders"
@@ -164,7 +164,7 @@ FROM orders
 def formatted_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order key as a 12-character key: sign slot and 11 zero-padded digits."""
     orders = _table(spark, tables_dir, "orders")
-    return orders.select(format_key("o_orderkey", REFERENCE_KEY_WIDTH).alias("k"))
+    return orders.select(format_key("o_orderkey", CLONE_KEY_WIDTH).alias("k"))
 
 
 PART_NAME_WORDS_SQL = "SELECT p_partkey, array_to_string(string_split(p_name, ' '), ', ') AS s FROM part"
@@ -227,7 +227,7 @@ def lowest_orders_cloned(
     """
     orders = _table(spark, tables_dir, "orders")
     new = clone_rows(
-        orders, n, ["o_orderkey"], {"o_orderkey": KeySpec(REFERENCE_KEY_BASE, REFERENCE_KEY_WIDTH)}
+        orders, n, ["o_orderkey"], {"o_orderkey": KeySpec(CLONE_KEY_BASE, CLONE_KEY_WIDTH)}
     )
     if target is not None:
         append_rows(new, target)
@@ -246,7 +246,7 @@ WHERE s.rn = (t.j - 1) % m.m + 1
 def orders_amplified(spark: SparkSession, tables_dir: str, n: int = 40000) -> DataFrame:
     """Exactly n rows cycled from orders under integer keys 20000136 + j."""
     orders = _table(spark, tables_dir, "orders")
-    return amplify(orders, n, ["o_orderkey"], {"o_orderkey": KeySpec(REFERENCE_KEY_BASE)})
+    return amplify(orders, n, ["o_orderkey"], {"o_orderkey": KeySpec(CLONE_KEY_BASE)})
 
 
 LINEITEM_NUMBERED_SQL = f"SELECT *, row_number() OVER (ORDER BY {LINEITEM_ORDER}) AS rn FROM lineitem"
@@ -333,5 +333,5 @@ def orders_rekeyed_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rekey(
         orders,
         ["o_orderdate", "old_key"],
-        {"o_orderkey": KeySpec(REFERENCE_KEY_BASE, REFERENCE_KEY_WIDTH)},
+        {"o_orderkey": KeySpec(CLONE_KEY_BASE, CLONE_KEY_WIDTH)},
     )

@@ -23,9 +23,9 @@ KEY = "kyk_cst_kanren_no"
 # Owner and table under which the column dictionary describes the stored contract table.
 CONTRACTS_OWNER = "CARDAPP"
 CONTRACTS_TABLE = "CARD_CONTRACTS"
-# Key base of the original clone statement and its key width.
-REFERENCE_KEY_BASE = 20000136
-REFERENCE_KEY_WIDTH = 11
+# Key base and width of the standard contract clone: new keys 20000137, 20000138, ...
+CLONE_KEY_BASE = 20000136
+CLONE_KEY_WIDTH = 11
 
 CONTRACT_COLUMNS = (
     "kyk_cst_kanren_no, card_no, iko_sign, delete_sign, delete_date, insert_user_id, insert_date_time, "
@@ -153,7 +153,7 @@ def normalized_contract_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = F.col(KEY)
     normalized = (
         F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(is_numeric_key(t), format_key(parse_key(t), REFERENCE_KEY_WIDTH))
+        .when(is_numeric_key(t), format_key(parse_key(t), CLONE_KEY_WIDTH))
         .otherwise(F.raise_error(F.concat(F.lit("key is not numeric: "), t)))
     )
     return df.select(t.alias("old_key"), *[(normalized.alias(c) if c == KEY else F.col(c)) for c in df.columns])
@@ -257,9 +257,9 @@ FROM card_contracts WHERE {KEY_VALUE_SQL} IN (20000137, 20000138)
 
 
 def clone_key_collisions(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
-    """Existing rows whose integer key equals a key the original clone would write again."""
+    """Existing rows whose integer key equals a key the standard clone would write again."""
     df = contracts(spark, tables_dir)
-    new_keys = [REFERENCE_KEY_BASE + j for j in range(1, n + 1)]
+    new_keys = [CLONE_KEY_BASE + j for j in range(1, n + 1)]
     v = parse_key(F.col(KEY))
     return df.select(v.alias("new_key_value"), *df.columns).where(F.col("new_key_value").isin(new_keys))
 

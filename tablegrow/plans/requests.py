@@ -24,7 +24,7 @@ REQUESTS = "amplify_requests"
 STORED_OWNER = "CARDAPP"
 STORED_TABLE = "CARD_CONTRACTS"
 STORED_DATA = "card_contracts"
-# Sizes of the original generators: a cube of eight constants, and a row cap of 1000.
+# Sizes of the classic row generators: a cube of eight constants, and a row cap of 1000.
 CUBE_DIMS = 8
 CUBE_CAP = 1000
 

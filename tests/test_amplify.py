@@ -31,7 +31,7 @@ def ordered(df):
     return [tuple(r) for r in df.orderBy(KEY).collect()]
 
 
-def test_clone_two_rows_like_the_original_statement(spark):
+def test_clone_two_rows_under_the_standard_keys(spark):
     got = ordered(clone_rows(seed(spark), 2, [KEY], REF))
     assert [(r[0], r[1]) for r in got] == [(" 00020000137", "A"), (" 00020000138", "B")]
     assert got[1][2:] == ("1", dt.date(2020, 1, 31), T, [])
