@@ -32,6 +32,9 @@ OFFSET = "__tg_offset"
 # Up to this many first rows are taken with an in-memory top-k per task and
 # numbered in one task; beyond it the distributed numbering is used.
 SMALL_TOP_K = 10_000
+# Spark's top-k merges k rows from every task in one task; above this many
+# merged rows the input is first cut down to a sampled prefix of the order.
+MAX_MERGED_ROWS = 10_000_000
 
 # Seed of the random tiebreak; any value works, a fixed one keeps plans stable.
 TIE_SEED = 20000136
@@ -186,31 +189,45 @@ def first_rows_counted(
     """The first ``k`` rows in ascending, NULLs-last order numbered 1..k, and how many there are.
 
     Small ``k`` uses Spark's top-k: each task keeps k rows and one task merges
-    and numbers at most k per task.  Large ``k`` first drops every row behind a
-    cut estimated from a sample (a streaming filter), then numbers the rest
-    across the cluster; if the cut kept fewer than k rows the whole table is
-    numbered instead, so the result is always exact.  Either way the rows are
-    read back from files written once, so appending them to the source table
-    cannot change them.
+    and numbers at most k per task.  When k is large, or k rows from every task
+    would be too many for that one task, every row behind a cut estimated from
+    a sample is dropped first (a streaming filter) and only the rest is ranked,
+    by top-k or by numbering across the cluster.  If the cut kept fewer than k
+    rows the whole input is ranked instead, so the result is always exact.
+    Either way the rows are read back from files written once, so appending
+    them to the source table cannot change them.
     """
     if k < 0:
         raise ValueError("k cannot be negative")
     _check_name(df, name)
-    if k <= SMALL_TOP_K:
-        keys = order_columns(df, order_by)
-        top = df.orderBy(*keys).limit(k)
-        numbered = top.withColumn(name, F.row_number().over(Window.orderBy(*order_columns(top, order_by))).cast("long"))
-        out = materialize(numbered, "first")
-        return out, out.count()
+    if k <= SMALL_TOP_K and k * df.rdd.getNumPartitions() <= MAX_MERGED_ROWS:
+        return _top_k_numbered(df, order_by, k, name)
     cut, m = _prefix_cut(df, order_by, k)
     if cut is not None:
-        out, total = number_rows_counted(df.where(cut), order_by, name, below=k)
-        if total >= k:
-            return out, k
+        candidates = df.where(cut)
+        if k <= SMALL_TOP_K:
+            out, count = _top_k_numbered(candidates, order_by, k, name)
+            if count >= k:
+                return out, k
+        else:
+            out, total = number_rows_counted(candidates, order_by, name, below=k)
+            if total >= k:
+                return out, k
+    if k <= SMALL_TOP_K and m <= k:
+        # The whole input is at most k rows, so the top-k merge is small.
+        return _top_k_numbered(df, order_by, k, name)
     out, total = number_rows_counted(df, order_by, name, below=k)
     return out, min(k, total)
 
 
+def _top_k_numbered(df: DataFrame, order_by: Sequence[OrderItem], k: int, name: str) -> tuple[DataFrame, int]:
+    """Spark's top-k, numbered in the one task that merges it, written once and read back."""
+    top = df.orderBy(*order_columns(df, order_by)).limit(k)
+    numbered = top.withColumn(name, F.row_number().over(Window.orderBy(*order_columns(top, order_by))).cast("long"))
+    out = materialize(numbered, "first")
+    return out, out.count()
+
+
 def first_rows(df: DataFrame, order_by: Sequence[OrderItem], k: int, name: str | None = "rn") -> DataFrame:
     """The first ``k`` rows in ascending, NULLs-last order, numbered 1..k in ``name`` (see :func:`first_rows_counted`)."""
     label = name or "__tg_rn"

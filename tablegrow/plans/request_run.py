@@ -25,8 +25,8 @@ from tablegrow.functions.keys import key_fits_width, key_text
 from tablegrow.operators.cloning import amplify
 from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
 from tablegrow.operators.ordering import source_order
-from tablegrow.plans.dictionary import default_literals, resolve_request_tables, table_defaults
-from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, request_checks
+from tablegrow.plans.dictionary import default_literals, table_defaults
+from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, checked_request_rows
 from tablegrow.sources.sinks import COMMITS_DIR, append_once, append_rows, committed_runs, record_run
 from tablegrow.sources.storage import FileSystem, materialize
 from tablegrow.sources.tables import read_table
@@ -162,15 +162,9 @@ def pending_requests(
 
     The queue is a bounded control table, so it is fetched to the driver.
     """
-    checks = request_checks(requests, dictionary, data, stored)
-    resolved = resolve_request_tables(requests, dictionary, exact=False).select("request_id", "t_owner", "t_table")
-    rows = (
-        requests.join(checks, "request_id")
-        .join(resolved, "request_id")
-        .orderBy(F.col("requested_at").asc_nulls_last(), F.col("request_id").asc_nulls_last())
-        .collect()
-    )
-    return rows
+    checked = checked_request_rows(requests, dictionary, data, stored)
+    order = [F.col("requested_at").asc_nulls_last(), F.col("request_id").asc_nulls_last()]
+    return checked.orderBy(*order).collect()
 
 
 def apply_pending(

@@ -221,6 +221,13 @@ def request_checks(
 
     ``stored`` is the (owner, table) of the dictionary table whose rows ``data`` holds.
     """
+    return checked_request_rows(requests, d, data, stored).select("request_id", "status", "reason")
+
+
+def checked_request_rows(
+    requests: DataFrame, d: DataFrame, data: DataFrame, stored: tuple[str, str] = (STORED_OWNER, STORED_TABLE)
+) -> DataFrame:
+    """Every request with its fields, ``status``, ``reason`` and resolved table (``t_owner``, ``t_table``)."""
     upper_list = lambda c: F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), lambda x: F.upper(x))
     resolved = resolve_request_tables(requests, d, exact=False)
 
@@ -262,9 +269,11 @@ def request_checks(
         )
     )
     return r.select(
-        "request_id",
+        *requests.columns,
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
+        "t_owner",
+        "t_table",
     )
 
 

@@ -111,8 +111,12 @@ def test_source_order_puts_first_column_first(spark):
 
 
 @pytest.mark.parametrize("k", [5, 150, 299, 300, 1000])
-def test_large_first_rows_with_cut_is_exact(spark, monkeypatch, k):
-    monkeypatch.setattr(ordering, "SMALL_TOP_K", -1)
+@pytest.mark.parametrize("ranking", ["numbering", "top-k"])
+def test_large_first_rows_with_cut_is_exact(spark, monkeypatch, k, ranking):
+    if ranking == "numbering":
+        monkeypatch.setattr(ordering, "SMALL_TOP_K", -1)
+    else:
+        monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 0)
     monkeypatch.setattr(ordering, "CUT_SAMPLE_ROWS", 40)
     rows = [(None if i % 9 == 0 else ("hot" if i % 3 == 0 else f"s{i % 23}"), float(i % 5) if i % 7 else None, i % 4)
             for i in range(300)]
