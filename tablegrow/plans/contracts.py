@@ -286,3 +286,29 @@ CONTRACT_DELETION_RESET_SQL = f"""
 SELECT {CONTRACT_COLUMNS.replace('delete_sign, delete_date', "'0' AS delete_sign, CAST(NULL AS DATE) AS delete_date").replace('kyk_delete_sign', "'0' AS kyk_delete_sign")}
 FROM card_contracts
 """
+
+
+CONTRACT_KEY_GAPS_SQL = f"""
+WITH v AS (SELECT DISTINCT {KEY_VALUE_SQL} AS v FROM card_contracts WHERE {KEY_VALUE_SQL} IS NOT NULL),
+     w AS (SELECT v, lead(v) OVER (ORDER BY v) AS nxt FROM v)
+SELECT v + 1 AS gap_start, nxt - 1 AS gap_end, nxt - v - 1 AS gap_size FROM w WHERE nxt - v > 1
+"""
+
+
+def contract_key_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of unused integer key values between the smallest and the greatest contract key.
+
+    An explicit key base whose block lies inside a gap collides with no
+    existing key.  Distinct values are numbered across the cluster and each is
+    joined to its successor by position, so no task sees more than its share.
+    """
+    df = contracts(spark, tables_dir)
+    values = df.select(parse_key(F.col(KEY)).alias("v")).where(F.col("v").isNotNull()).distinct()
+    numbered = number_rows(values, ["v"], "i")
+    nxt = numbered.select((F.col("i") - 1).alias("i"), F.col("v").alias("nxt"))
+    pairs = numbered.join(nxt, "i")
+    return pairs.where(F.col("nxt") - F.col("v") > 1).select(
+        (F.col("v") + 1).alias("gap_start"),
+        (F.col("nxt") - 1).alias("gap_end"),
+        (F.col("nxt") - F.col("v") - 1).alias("gap_size"),
+    )
