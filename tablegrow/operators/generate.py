@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Largest piece of one row's series that a single task expands at once.
 CHUNK_ROWS = 1_000_000
+# Generated rows each task of a per-row series aims for.
+ROWS_PER_TASK = 8_000_000
 
 
 def _check_count(n: int) -> None:
@@ -76,8 +78,11 @@ def expand_counts(
     chunks = chunks.withColumn(lo, F.col(ck) * chunk_rows).withColumn(
         hi, F.least(F.col(lo) + chunk_rows, F.col("__tg_n")) - 1
     )
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(parts)
+    if num_partitions is None:
+        # One small aggregate sizes the expansion: enough tasks for the total row count.
+        total = with_count.agg(F.sum("__tg_n")).first()[0] or 0
+        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_TASK))
+    spread = chunks.repartition(num_partitions)
     out = spread.select(
         *[F.col(f"`{c}`") for c in df.columns],
         F.explode(F.sequence(F.col(lo), F.col(hi))).alias(name),

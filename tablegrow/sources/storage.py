@@ -26,6 +26,10 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders this process wrote under the scratch root, per Spark application.
+_WRITTEN: dict[str, list[str]] = {}
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the scratch root."""
     return f"{scratch_root(spark)}/tablegrow-{label}-{uuid.uuid4().hex}"
@@ -36,9 +40,25 @@ def materialize(df: DataFrame, label: str, path: str | None = None) -> DataFrame
     spark = df.sparkSession
     target = path or scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(target)
+    if path is None:
+        _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(target)
     return spark.read.parquet(target)
 
 
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process wrote for the session; returns how many.
+
+    Results of jobs that were not appended anywhere read these files, so call
+    this only after they have been consumed.  Nothing else is touched: only
+    folders recorded by :func:`materialize` in this run are removed.
+    """
+    written = _WRITTEN.pop(spark.sparkContext.applicationId, [])
+    for path in written:
+        fs = FileSystem(spark, path)
+        fs.delete(path)
+    return len(written)
+
+
 class FileSystem:
     """Thin access to the Hadoop file system that holds a path (local, HDFS, object store)."""
 
@@ -62,6 +82,9 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path)))
 
+    def delete(self, path: str) -> bool:
+        return bool(self._fs.delete(self._p(path), True))
+
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._p(src), self._p(dst)))
 

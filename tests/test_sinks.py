@@ -3,7 +3,7 @@ import uuid
 import pytest
 
 from tablegrow.sources.sinks import append_once, append_rows, committed_runs
-from tablegrow.sources.storage import FileSystem, scratch_path
+from tablegrow.sources.storage import FileSystem, materialize, release_scratch, scratch_path
 
 
 def test_append_by_name_fills_missing_and_checks_types(spark, tmp_path):
@@ -54,3 +54,15 @@ def test_scratch_paths_are_unique_under_checkpoint_dir(spark):
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b
     assert not FileSystem(spark, a).exists(a)
+
+
+def test_release_scratch_removes_only_written_stages(spark, tmp_path):
+    keep = str(tmp_path / "keep")
+    spark.range(3).write.parquet(keep)
+    release_scratch(spark)
+    staged = materialize(spark.range(5), "probe")
+    path = staged.inputFiles()[0].rsplit("/", 1)[0]
+    assert release_scratch(spark) == 1
+    fs = FileSystem(spark, path)
+    assert not fs.exists(path)
+    assert fs.exists(keep)
