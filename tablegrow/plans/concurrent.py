@@ -24,7 +24,7 @@ from tablegrow.functions.keys import key_fits_width
 from tablegrow.operators.cloning import amplify
 from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
 from tablegrow.operators.ordering import source_order
-from tablegrow.plans.dictionary import table_defaults
+from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.request_run import pending_requests, run_start
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE
 from tablegrow.sources.sinks import append_once, committed_runs
@@ -72,6 +72,7 @@ def apply_concurrently(
     rows = [r for r in pending_requests(requests, dictionary, read_table(spark, table), stored)
             if r["status"] == "accepted" and r["n_rows"] > 0]
     done = committed_runs(spark, table)
+    lookup = DefaultsLookup(dictionary)
 
     def work(req):
         rid = int(req["request_id"])
@@ -85,7 +86,7 @@ def apply_concurrently(
         bases = {c: reserve_keys(spark, table, c, n, f"{run_id}.{uuid.uuid4().hex}") for c in keys}
         if any(not key_fits_width(b + n, width) for b in bases.values()):
             return None
-        defaults = table_defaults(dictionary, current, req["t_owner"], req["t_table"], resets, started)
+        defaults = lookup.values(current, req["t_owner"], req["t_table"], resets, started)
         new = amplify(current, n, source_order(current, order_first or keys[0]),
                       {c: KeySpec(b, width) for c, b in bases.items()}, defaults)
         append_once(new, table, run_id, {"request_id": rid, "bases": bases, "rows": n})

@@ -173,19 +173,48 @@ def carry_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
              "carried_cols", "n_carried")
 
 
+class DefaultsLookup:
+    """Parsed column defaults of a whole dictionary, fetched to the driver once.
+
+    The dictionary is a control table with one row per column of each table,
+    so it is small; a run that resets columns for many requests reads it once
+    instead of once per request.
+    """
+
+    def __init__(self, d: DataFrame):
+        kind, value = parse_default(F.col("data_default"))
+        rows = d.select(
+            "owner", "table_name", F.upper("column_name").alias("c"), kind.alias("kind"), value.alias("value")
+        ).collect()
+        self._parsed = {(r["owner"], r["table_name"], r["c"]): (r["kind"], r["value"]) for r in rows}
+
+    def _get(self, owner: str, table: str, column: str) -> tuple[str, str | None]:
+        return self._parsed.get((owner, table, column.upper()), ("none", None))
+
+    def values(
+        self, data: DataFrame, owner: str, table: str, columns: Sequence[str], run_start: dt.datetime | None = None
+    ) -> dict[str, Column]:
+        """Initial value of each column as a literal of its type in ``data``; ``run_start`` stands for SYSDATE."""
+        types = {f.name.upper(): f.dataType for f in data.schema.fields}
+        start = run_start or dt.datetime.now().replace(microsecond=0)
+        out = {}
+        for c in columns:
+            kind, value = self._get(owner, table, c)
+            out[c] = default_value(kind, value, types[c.upper()], start)
+        return out
+
+    def literals(self, owner: str, table: str, columns: Sequence[str]) -> dict[str, str | None]:
+        """The literal text each column resets to (None for NULL, SYSDATE or no default)."""
+        out = {}
+        for c in columns:
+            kind, value = self._get(owner, table, c)
+            out[c] = value if kind == "literal" else None
+        return out
+
+
 def default_literals(d: DataFrame, owner: str, table: str, columns: Sequence[str]) -> dict[str, str | None]:
     """The literal text each column resets to (None for NULL, SYSDATE or no default)."""
-    if not columns:
-        return {}
-    kind, value = parse_default(F.col("data_default"))
-    rows = (
-        d.where((F.col("owner") == owner) & (F.col("table_name") == table))
-        .where(F.upper("column_name").isin([c.upper() for c in columns]))
-        .select(F.upper("column_name").alias("c"), kind.alias("kind"), value.alias("value"))
-        .collect()
-    )
-    found = {r["c"]: r["value"] if r["kind"] == "literal" else None for r in rows}
-    return {c: found.get(c.upper()) for c in columns}
+    return DefaultsLookup(d).literals(owner, table, columns)
 
 
 def table_defaults(
@@ -200,22 +229,5 @@ def table_defaults(
 
     Names match case-insensitively.  A column the dictionary does not list, or
     lists without a default, takes NULL.  ``run_start`` stands for SYSDATE.
-    The rows read are one per requested column, so they are fetched to the
-    driver and turned into literals.
     """
-    wanted = [c.upper() for c in columns]
-    kind, value = parse_default(F.col("data_default"))
-    rows = (
-        d.where((F.col("owner") == owner) & (F.col("table_name") == table))
-        .where(F.upper("column_name").isin(wanted))
-        .select(F.upper("column_name").alias("c"), kind.alias("kind"), value.alias("value"))
-        .collect()
-    )
-    found = {r["c"]: (r["kind"], r["value"]) for r in rows}
-    types = {f.name.upper(): f.dataType for f in data.schema.fields}
-    start = run_start or dt.datetime.now().replace(microsecond=0)
-    out = {}
-    for c in columns:
-        k, v = found.get(c.upper(), ("none", None))
-        out[c] = default_value(k, v, types[c.upper()], start)
-    return out
+    return DefaultsLookup(d).values(data, owner, table, columns, run_start)

@@ -25,7 +25,7 @@ from tablegrow.functions.keys import key_fits_width, key_text
 from tablegrow.operators.cloning import amplify
 from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
 from tablegrow.operators.ordering import source_order
-from tablegrow.plans.dictionary import default_literals, table_defaults
+from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, checked_request_rows
 from tablegrow.sources.sinks import COMMITS_DIR, append_once, append_rows, committed_runs, record_run
 from tablegrow.sources.storage import FileSystem, materialize
@@ -110,6 +110,7 @@ def apply_request(
     order_first: str | None = None,
     committed: dict | None = None,
     maxima: KeyMaxima | None = None,
+    defaults_lookup: DefaultsLookup | None = None,
 ) -> tuple[LogEntry, DataFrame | None]:
     """Apply one accepted request to ``table``; return its log entry and its new rows.
 
@@ -122,6 +123,7 @@ def apply_request(
     if committed is None:
         committed = committed_runs(spark, table)
     maxima = maxima or KeyMaxima()
+    lookup = defaults_lookup or DefaultsLookup(dictionary)
     done = committed.get(run_id)
     current = read_table(spark, table)
     if done is not None:
@@ -145,13 +147,13 @@ def apply_request(
         entry = LogEntry(rid, "accepted", None, 0, base)
         record_run(spark, table, run_id, asdict(entry))
         return entry, None
-    defaults = table_defaults(dictionary, current, request["t_owner"], request["t_table"], resets, started)
+    defaults = lookup.values(current, request["t_owner"], request["t_table"], resets, started)
     specs = {c: KeySpec(bases[c], width) for c in keys}
     order = source_order(current, order_first or keys[0])
     new = amplify(current, n, order, specs, defaults)
     entry = LogEntry(rid, "accepted", None, n, base, key_text(base + 1, width), key_text(base + n, width))
     append_once(new, table, run_id, asdict(entry))
-    maxima.appended(bases, n, default_literals(dictionary, request["t_owner"], request["t_table"], resets))
+    maxima.appended(bases, n, lookup.literals(request["t_owner"], request["t_table"], resets))
     return entry, _committed_rows(spark, table, current.schema, committed_runs(spark, table, run_id)[run_id])
 
 
@@ -180,6 +182,7 @@ def apply_pending(
     """Apply checked requests in the given order; return their log entries and new rows (with request_id)."""
     committed = committed_runs(spark, table)
     maxima = maxima or KeyMaxima()
+    lookup = DefaultsLookup(dictionary)
     entries: list[LogEntry] = []
     frames: list[DataFrame] = []
     for req in rows:
@@ -187,7 +190,7 @@ def apply_pending(
             entries.append(LogEntry(int(req["request_id"]), req["status"], req["reason"]))
             continue
         entry, new = apply_request(
-            spark, table, req, dictionary, run_name, started, order_first, committed, maxima
+            spark, table, req, dictionary, run_name, started, order_first, committed, maxima, lookup
         )
         entries.append(entry)
         if new is not None:
