@@ -66,3 +66,20 @@ def test_release_scratch_removes_only_written_stages(spark, tmp_path):
     fs = FileSystem(spark, path)
     assert not fs.exists(path)
     assert fs.exists(keep)
+
+
+def test_append_to_catalog_table_by_name(spark):
+    from tablegrow.sources.tables import read_table
+
+    name = f"items_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "a")], "k long, s string").write.saveAsTable(name)
+    try:
+        current = read_table(spark, name)
+        new = spark.createDataFrame([("b", 2)], "s string, k long")
+        append_rows(new, name)
+        assert sorted(tuple(r) for r in read_table(spark, name).collect()) == [(1, "a"), (2, "b")]
+        assert current.count() == 2
+        with pytest.raises(TypeError):
+            append_rows(spark.createDataFrame([("x",)], "k string"), name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
