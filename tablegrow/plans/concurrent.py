@@ -39,12 +39,12 @@ def reserve_keys(spark: SparkSession, table: str, column: str, n: int, writer: s
     fs = FileSystem(spark, table)
     folder = f"{table}/{RESERVATIONS_DIR}/{column}"
     fs.mkdirs(folder)
+    # Keys written by writers that reserve are all inside reservations, so the
+    # table's greatest key is read once; retries only list the reservations.
+    data_max = derive_bases(read_table(spark, table), [column])[column]
     for _ in range(attempts):
         ends = [json.loads(fs.read_text(f"{folder}/{name}"))["end"] for name in fs.list(folder)]
-        top = max(ends) if ends else None
-        current = read_table(spark, table)
-        data_max = derive_bases(current, [column])[column]
-        start = max(data_max, top if top is not None else data_max) + 1
+        start = max([data_max, *ends]) + 1
         record = {"start": start, "end": start + n - 1, "writer": writer}
         if fs.create_new(f"{folder}/{start:020d}", json.dumps(record)):
             return start - 1
