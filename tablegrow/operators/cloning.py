@@ -119,7 +119,9 @@ def fan_out(numbered: DataFrame, m: int, n: int, rn: str) -> DataFrame:
         if parts > numbered.rdd.getNumPartitions():
             src = numbered.repartition(parts)
         out = src.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(COPY))
-        out = out.withColumn(J, F.col(rn) + F.col(COPY) * F.lit(m)).where(F.col(J) <= n)
+        # Copy index times m can pass 2^31 on large tables: compute in 64 bits.
+        offset = F.col(COPY).cast("long") * F.lit(m).cast("long")
+        out = out.withColumn(J, F.col(rn) + offset).where(F.col(J) <= n)
         return out.drop(COPY)
     parts = max(1, -(-n // ROWS_PER_TASK))
     positions = spark.range(1, n + 1, numPartitions=parts).select(

@@ -117,3 +117,11 @@ def test_rekey_replaces_key_in_order(spark):
     df = spark.createDataFrame([(10, 3.0), (11, 1.0), (12, None), (13, 1.0)], "k long, p double")
     got = sorted(tuple(r) for r in rekey(df, ["p", "k"], {"k": KeySpec(100)}).collect())
     assert got == [(101, 1.0), (102, 1.0), (103, 3.0), (104, None)]
+
+
+def test_fan_out_positions_beyond_32_bits(spark):
+    # Three numbered rows standing in for the first rows of a table of m rows.
+    m = 3_000_000_000
+    numbered = spark.createDataFrame([(1,), (2,), (3,)], "rn long")
+    got = sorted(r[amp.J] for r in amp.fan_out(numbered, m, 3 * m, "rn").collect())
+    assert got == sorted(rn + c * m for rn in (1, 2, 3) for c in range(3))
