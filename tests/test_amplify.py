@@ -119,8 +119,10 @@ def test_rekey_replaces_key_in_order(spark):
     assert got == [(101, 1.0), (102, 1.0), (103, 3.0), (104, None)]
 
 
-def test_fan_out_positions_beyond_32_bits(spark):
-    # Three numbered rows standing in for the first rows of a table of m rows.
+def test_fan_out_positions_beyond_32_bits(spark, monkeypatch):
+    # Three numbered rows standing in for the first rows of a table of m rows;
+    # keep them in one task instead of spreading m-sized output over many.
+    monkeypatch.setattr(amp, "ROWS_PER_TASK", 10**12)
     m = 3_000_000_000
     numbered = spark.createDataFrame([(1,), (2,), (3,)], "rn long")
     got = sorted(r[amp.J] for r in amp.fan_out(numbered, m, 3 * m, "rn").collect())
