@@ -90,11 +90,16 @@ def _check_name(df: DataFrame, name: str) -> None:
 def _numbered_stage(df: DataFrame, order_by: Sequence[OrderItem]) -> tuple[DataFrame, list[tuple[int, int, int]]]:
     """Write ``df`` sorted with partition and in-partition position; return it and per-partition counts."""
     keys = order_columns(df, order_by)
-    # At least as many sort partitions as input splits, so each sorts about one split of data.
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     tied = df.withColumn(TIE, F.rand(TIE_SEED))
     order = [*keys, F.col(TIE).asc()]
-    ordered = tied.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    splits = df.rdd.getNumPartitions()
+    if splits > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # As many sort partitions as input splits, so each sorts about one split of data.
+        ranged = tied.repartitionByRange(splits, *order)
+    else:
+        # The session's partition count; adaptive execution merges ranges that come out small.
+        ranged = tied.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     part = F.spark_partition_id()
     staged = ordered.select(
         *[F.col(f"`{c}`") for c in df.columns],
