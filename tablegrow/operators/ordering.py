@@ -1,8 +1,7 @@
 """Sorting, limits, first rows and gapless table-wide numbering.
 
-Ascending order here always puts NULL last, as the host database of the
-host databases these tables come from do; Spark's default would put NULL first and clone
-different rows.  NaN sorts after every number, which Spark already does.
+Ascending order here always puts NULL last, as the databases these tables
+come from do; Spark's default would put NULL first and clone different rows.  NaN sorts after every number, which Spark already does.
 
 Numbering a whole table without gaps is the hard part at scale.  A window
 ``row_number()`` with no partition runs in a single task, and

@@ -72,7 +72,7 @@ def apply_concurrently(
     rows = [r for r in pending_requests(requests, dictionary, read_table(spark, table), stored)
             if r["status"] == "accepted" and r["n_rows"] > 0]
     done = committed_runs(spark, table)
-    lookup = DefaultsLookup(dictionary)
+    lookup = DefaultsLookup.for_requests(dictionary, rows)
 
     def work(req):
         rid = int(req["request_id"])

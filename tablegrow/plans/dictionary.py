@@ -8,7 +8,7 @@ it copies unchanged and the initial values of reset columns.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,8 +118,10 @@ def resolve_request_tables(requests: DataFrame, d: DataFrame, exact: bool = True
     cond = (norm(tables["t_table"]) == norm(requests["table_name"])) & (
         requests["owner"].isNull() | (norm(tables["t_owner"]) == norm(requests["owner"]))
     )
-    # The dictionary lists a bounded number of tables; broadcasting it keeps the requests in place.
-    matched = requests.join(F.broadcast(tables), cond, "left")
+    # No broadcast hint: a catalog can list many tables, so Spark picks the join
+    # by size (runtime statistics under adaptive execution) and falls back to a
+    # sort-merge join on the table name when the list is large.
+    matched = requests.join(tables, cond, "left")
     counted = matched.groupBy("request_id").agg(
         F.count("t_table").alias("n_owners"),
         F.first("t_owner", ignorenulls=True).alias("t_owner"),
@@ -158,8 +160,8 @@ def carry_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = d.select(
         F.col("owner").alias("t_owner"), F.col("table_name").alias("t_table"), "column_id", "column_name"
     )
-    # The dictionary is a bounded control table; broadcast it to the requests.
-    cols = resolved.join(F.broadcast(columns), ["t_owner", "t_table"])
+    # Spark chooses broadcast or sort-merge by the measured size of the catalog.
+    cols = resolved.join(columns, ["t_owner", "t_table"])
     name = F.col("column_name")
     excluded = F.coalesce(F.array_contains(F.col("extend_cols"), name), F.lit(False)) | F.coalesce(
         F.array_contains(F.col("default_cols"), name), F.lit(False)
@@ -174,20 +176,40 @@ def carry_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class DefaultsLookup:
-    """Parsed column defaults of a whole dictionary, fetched to the driver once.
+    """Parsed defaults of the dictionary columns a run resets, fetched to the driver once.
 
-    The dictionary is a control table with one row per column of each table,
-    so it is small; a run that resets columns for many requests reads it once
-    instead of once per request.
+    ``wanted`` names the (owner, table, column) triples that can be reset; only
+    their dictionary rows are fetched, so what reaches the driver is bounded by
+    the requests (at most one row per entry of their default-column lists), not
+    by the size of the dictionary.  Column names compare case-insensitively.
     """
 
-    def __init__(self, d: DataFrame):
+    def __init__(self, d: DataFrame, wanted: Iterable[tuple[str, str, str]] = ()):
+        keys = sorted({(o, t, c.upper()) for o, t, c in wanted if o is not None and t is not None and c})
+        self._parsed: dict[tuple[str, str, str], tuple[str, str | None]] = {}
+        if not keys:
+            return
+        spark = d.sparkSession
+        wanted_df = spark.createDataFrame(keys, "owner string, table_name string, c string")
         kind, value = parse_default(F.col("data_default"))
-        rows = d.select(
-            "owner", "table_name", F.upper("column_name").alias("c"), kind.alias("kind"), value.alias("value")
-        ).collect()
+        rows = (
+            d.select("owner", "table_name", F.upper("column_name").alias("c"), kind.alias("kind"), value.alias("value"))
+            # The wanted keys came from the driver, so their number is known and small.
+            .join(F.broadcast(wanted_df), ["owner", "table_name", "c"], "left_semi")
+            .collect()
+        )
         self._parsed = {(r["owner"], r["table_name"], r["c"]): (r["kind"], r["value"]) for r in rows}
 
+    @classmethod
+    def for_requests(cls, d: DataFrame, requests: Iterable) -> DefaultsLookup:
+        """Defaults of every default-list entry of the given checked request rows."""
+        wanted = [
+            (r["t_owner"], r["t_table"], c)
+            for r in requests
+            for c in (r["default_cols"] or [])
+        ]
+        return cls(d, wanted)
+
     def _get(self, owner: str, table: str, column: str) -> tuple[str, str | None]:
         return self._parsed.get((owner, table, column.upper()), ("none", None))
 
@@ -214,7 +236,7 @@ class DefaultsLookup:
 
 def default_literals(d: DataFrame, owner: str, table: str, columns: Sequence[str]) -> dict[str, str | None]:
     """The literal text each column resets to (None for NULL, SYSDATE or no default)."""
-    return DefaultsLookup(d).literals(owner, table, columns)
+    return DefaultsLookup(d, [(owner, table, c) for c in columns]).literals(owner, table, columns)
 
 
 def table_defaults(
@@ -230,4 +252,4 @@ def table_defaults(
     Names match case-insensitively.  A column the dictionary does not list, or
     lists without a default, takes NULL.  ``run_start`` stands for SYSDATE.
     """
-    return DefaultsLookup(d).values(data, owner, table, columns, run_start)
+    return DefaultsLookup(d, [(owner, table, c) for c in columns]).values(data, owner, table, columns, run_start)

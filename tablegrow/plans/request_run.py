@@ -123,7 +123,7 @@ def apply_request(
     if committed is None:
         committed = committed_runs(spark, table)
     maxima = maxima or KeyMaxima()
-    lookup = defaults_lookup or DefaultsLookup(dictionary)
+    lookup = defaults_lookup or DefaultsLookup.for_requests(dictionary, [request])
     done = committed.get(run_id)
     current = read_table(spark, table)
     if done is not None:
@@ -182,7 +182,7 @@ def apply_pending(
     """Apply checked requests in the given order; return their log entries and new rows (with request_id)."""
     committed = committed_runs(spark, table)
     maxima = maxima or KeyMaxima()
-    lookup = DefaultsLookup(dictionary)
+    lookup = DefaultsLookup.for_requests(dictionary, [r for r in rows if r["status"] == "accepted"])
     entries: list[LogEntry] = []
     frames: list[DataFrame] = []
     for req in rows:

@@ -237,8 +237,9 @@ def checked_request_rows(
     )
     cols = d.select(F.col("owner").alias("c_owner"), F.col("table_name").alias("c_table"),
                     F.upper("column_name").alias("c_name")).distinct()
+    # The catalog side is joined without a hint, so its measured size decides the strategy.
     known = entries.join(
-        F.broadcast(cols),
+        cols,
         (cols["c_owner"] == entries["t_owner"]) & (cols["c_table"] == entries["t_table"]) & (cols["c_name"] == entries["cu"]),
         "left",
     )
@@ -246,6 +247,7 @@ def checked_request_rows(
 
     defects = column_key_defects(data)
     keyed = resolved.select("request_id", F.explode(upper_list("extend_cols")).alias("cu"))
+    # One row per column of the stored table: bounded by its schema, so broadcast.
     non_numeric = keyed.join(F.broadcast(defects), "cu", "left").groupBy("request_id").agg(
         F.count_if(F.coalesce(F.col("bad"), F.lit(False))).alias("n_non_numeric")
     )

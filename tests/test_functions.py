@@ -103,3 +103,26 @@ def test_sql_functions_are_inlined(spark):
     assert tuple(df.first()) == ("'B1, '", "''", "'O''B'")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_defaults_lookup_fetches_only_wanted_columns(spark):
+    from tablegrow.plans.dictionary import DefaultsLookup
+
+    d = spark.createDataFrame(
+        [
+            ("APP", "T", "STATUS", "'0'"),
+            ("APP", "T", "NOTE", "NULL"),
+            ("APP", "T", "OTHER", "'x'"),
+            ("APP", "U", "STATUS", "'9'"),
+        ],
+        "owner string, table_name string, column_name string, data_default string",
+    )
+    rows = [
+        {"t_owner": "APP", "t_table": "T", "default_cols": ["status", None, "missing"]},
+        {"t_owner": "APP", "t_table": "U", "default_cols": None},
+    ]
+    lookup = DefaultsLookup.for_requests(d, rows)
+    # Only the one listed column that the dictionary knows is fetched, matched case-insensitively.
+    assert lookup._parsed == {("APP", "T", "STATUS"): ("literal", "0")}
+    assert lookup.literals("APP", "T", ["Status", "missing"]) == {"Status": "0", "missing": None}
+    assert DefaultsLookup(d)._parsed == {}
