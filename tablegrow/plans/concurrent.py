@@ -27,7 +27,7 @@ from tablegrow.operators.ordering import source_order
 from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.request_run import pending_requests, run_start
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE
-from tablegrow.sources.sinks import append_once, committed_runs
+from tablegrow.sources.sinks import COMMITS_DIR, append_once, committed_runs
 from tablegrow.sources.storage import FileSystem
 from tablegrow.sources.tables import read_table
 
@@ -108,3 +108,64 @@ def apply_concurrently(
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def key_reservations(spark: SparkSession, table: str) -> DataFrame:
+    """Every key block reserved on ``table``, per column and writer, and whether it was used.
+
+    A block is ``committed`` when the writer's run committed rows whose base for
+    that column is the block's base, and ``abandoned`` otherwise: the writer
+    stopped after reserving, failed its width check, or retried under a new
+    reservation.  Abandoned blocks are the gaps that concurrent runs leave in
+    the key sequence.  Both kinds of records are small JSON files read by
+    Spark's JSON source; the table's rows are not scanned.
+    """
+    fs = FileSystem(spark, table)
+    out_schema = (
+        "column_name string, key_start long, key_end long, n_keys long, writer string, run_id string, status string"
+    )
+    root = f"{table}/{RESERVATIONS_DIR}"
+    if not fs.exists(root) or not any(fs.list(f"{root}/{c}") for c in fs.list(root)):
+        return spark.createDataFrame([], out_schema)
+    reserved = (
+        spark.read.schema("start long, end long, writer string")
+        .json(f"{root}/*/*")
+        .select(
+            # The folder above each reservation file names the key column.
+            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("column_name"),
+            F.col("start").alias("key_start"),
+            F.col("end").alias("key_end"),
+            "writer",
+            # A writer id is the run id, a dot and a random suffix.
+            F.regexp_extract("writer", r"^(.*)\.[^.]*$", 1).alias("run_id"),
+        )
+    )
+    commits_dir = f"{table}/{COMMITS_DIR}"
+    if fs.exists(commits_dir) and fs.list(commits_dir):
+        commits = (
+            spark.read.schema("bases map<string, long>")
+            .json(f"{commits_dir}/*")
+            .select(
+                F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("c_run_id"),
+                F.explode("bases").alias("c_column", "c_base"),
+            )
+        )
+    else:
+        commits = spark.createDataFrame([], "c_run_id string, c_column string, c_base long")
+    # One commit row per (run, key column): a left join keeps every reservation.
+    matched = reserved.join(
+        commits,
+        (reserved["run_id"] == commits["c_run_id"])
+        & (reserved["column_name"] == commits["c_column"])
+        & (reserved["key_start"] - 1 == commits["c_base"]),
+        "left",
+    )
+    return matched.select(
+        "column_name",
+        "key_start",
+        "key_end",
+        (F.col("key_end") - F.col("key_start") + 1).alias("n_keys"),
+        "writer",
+        "run_id",
+        F.when(F.col("c_run_id").isNotNull(), F.lit("committed")).otherwise(F.lit("abandoned")).alias("status"),
+    )

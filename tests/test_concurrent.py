@@ -1,6 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
-from tablegrow.plans.concurrent import reserve_keys
+from tablegrow.plans.concurrent import key_reservations, reserve_keys
+from tablegrow.sources.sinks import append_once
 
 
 def test_reservations_never_overlap(spark, tmp_path):
@@ -14,3 +15,25 @@ def test_reservations_never_overlap(spark, tmp_path):
     for (_, end), (start, _) in zip(blocks, blocks[1:]):
         assert start == end + 1
     assert blocks[-1][1] == 10 + sum(sizes)
+
+
+def test_key_reservations_mark_committed_and_abandoned_blocks(spark, tmp_path):
+    table = str(tmp_path / "t")
+    spark.createDataFrame([(5, "a"), (9, "b")], "k long, v string").write.parquet(table)
+    assert key_reservations(spark, table).count() == 0
+
+    base = reserve_keys(spark, table, "k", 2, "run.1.aaaa")
+    new = spark.createDataFrame([(base + 1, "x"), (base + 2, "y")], "k long, v string")
+    assert append_once(new, table, "run.1", {"request_id": 1, "bases": {"k": base}, "rows": 2})
+    # A second writer that reserves and then stops before it appends.
+    stopped = reserve_keys(spark, table, "k", 3, "run.2.bbbb")
+
+    rows = sorted(tuple(r) for r in key_reservations(spark, table).collect())
+    assert rows == [
+        ("k", 10, 11, 2, "run.1.aaaa", "run.1", "committed"),
+        ("k", 12, 14, 3, "run.2.bbbb", "run.2", "abandoned"),
+    ]
+    assert stopped == 11
+    assert list(key_reservations(spark, table).columns) == [
+        "column_name", "key_start", "key_end", "n_keys", "writer", "run_id", "status"
+    ]
