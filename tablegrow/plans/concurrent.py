@@ -27,7 +27,7 @@ from tablegrow.operators.ordering import source_order
 from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.request_run import pending_requests, run_start
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE
-from tablegrow.sources.sinks import COMMITS_DIR, append_once, committed_runs
+from tablegrow.sources.sinks import COMMITS_DIR, append_once, committed_rows, committed_runs
 from tablegrow.sources.storage import FileSystem
 from tablegrow.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def apply_concurrently(
     started = run_start(spark, table, run_name)
     rows = [r for r in pending_requests(requests, dictionary, read_table(spark, table), stored)
             if r["status"] == "accepted" and r["n_rows"] > 0]
-    done = committed_runs(spark, table)
+    done = committed_runs(spark, table, run_ids=[f"{run_name}-{int(r['request_id'])}" for r in rows])
     lookup = DefaultsLookup.for_requests(dictionary, rows)
 
     def work(req):
@@ -95,19 +95,8 @@ def apply_concurrently(
     with ThreadPoolExecutor(max_workers=writers) as pool:
         finished = [r for r in pool.map(work, rows) if r]
     data = read_table(spark, table)
-    commits = committed_runs(spark, table)
-    frames = []
-    for run_id in finished:
-        info = commits[run_id]
-        if info.get("files"):
-            part = spark.read.schema(data.schema).parquet(*[f"{table}/{f}" for f in info["files"]])
-            frames.append(part.select(F.lit(info["request_id"]).cast("long").alias("request_id"), *data.columns))
-    if not frames:
-        return data.limit(0).select(F.lit(None).cast("long").alias("request_id"), *data.columns)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    commits = committed_runs(spark, table, run_ids=finished)
+    return committed_rows(spark, table, commits, data.schema)
 
 
 def key_reservations(spark: SparkSession, table: str) -> DataFrame:

@@ -121,7 +121,7 @@ def apply_request(
     rid = int(request["request_id"])
     run_id = f"{run_name}-{rid}"
     if committed is None:
-        committed = committed_runs(spark, table)
+        committed = committed_runs(spark, table, run_id)
     maxima = maxima or KeyMaxima()
     lookup = defaults_lookup or DefaultsLookup.for_requests(dictionary, [request])
     done = committed.get(run_id)
@@ -180,9 +180,11 @@ def apply_pending(
     maxima: KeyMaxima | None = None,
 ) -> tuple[list[LogEntry], list[DataFrame]]:
     """Apply checked requests in the given order; return their log entries and new rows (with request_id)."""
-    committed = committed_runs(spark, table)
+    accepted = [r for r in rows if r["status"] == "accepted"]
+    # Only the markers of these requests are read, not the folder's whole commit history.
+    committed = committed_runs(spark, table, run_ids=[f"{run_name}-{int(r['request_id'])}" for r in accepted])
     maxima = maxima or KeyMaxima()
-    lookup = DefaultsLookup.for_requests(dictionary, [r for r in rows if r["status"] == "accepted"])
+    lookup = DefaultsLookup.for_requests(dictionary, accepted)
     entries: list[LogEntry] = []
     frames: list[DataFrame] = []
     for req in rows:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,17 +95,23 @@ def append_rows(df: DataFrame, target: str) -> DataFrame:
     return rows
 
 
-def committed_runs(spark: SparkSession, target: str, run_id: str | None = None) -> dict[str, dict]:
+def committed_runs(
+    spark: SparkSession, target: str, run_id: str | None = None, run_ids: Iterable[str] | None = None
+) -> dict[str, dict]:
     """Run ids committed to a folder by :func:`append_once`, with what each recorded.
 
-    With ``run_id`` only that run is read (an empty dict if it is not committed).
+    With ``run_id`` only that run is read (an empty dict if it is not committed);
+    with ``run_ids`` only those runs, so the cost follows the runs asked about
+    rather than the whole commit history of the folder.
     """
     fs = FileSystem(spark, target)
-    names = fs.list(f"{target}/{COMMITS_DIR}") if run_id is None else [run_id]
+    if run_id is not None:
+        run_ids = [run_id]
+    names = fs.list(f"{target}/{COMMITS_DIR}") if run_ids is None else list(dict.fromkeys(run_ids))
     out = {}
     for name in names:
         path = f"{target}/{COMMITS_DIR}/{name}"
-        if run_id is not None and not fs.exists(path):
+        if run_ids is not None and not fs.exists(path):
             continue
         out[name] = json.loads(fs.read_text(path) or "{}")
     return out
@@ -160,3 +167,23 @@ def record_run(spark: SparkSession, target: str, run_id: str, info: dict | None
     record = dict(info or {})
     record["files"] = []
     return fs.create_new(f"{target}/{COMMITS_DIR}/{run_id}", json.dumps(record, default=str))
+
+
+def committed_rows(
+    spark: SparkSession, target: str, runs: dict[str, dict], schema: StructType, tag: str = "request_id"
+) -> DataFrame:
+    """Rows appended by the given committed runs, with each run's ``tag`` value as a first column.
+
+    All their files are read in one scan; each row takes the tag of the run
+    that committed its file through a join on the file name.  That mapping has
+    one row per committed file, the files the scan lists anyway, so it is
+    broadcast.
+    """
+    files = [(name, info.get(tag)) for info in runs.values() for name in (info.get("files") or [])]
+    columns = [F.col(f"`{f.name}`") for f in schema.fields]
+    if not files:
+        return spark.createDataFrame([], schema).select(F.lit(None).cast("long").alias(tag), *columns)
+    mapping = spark.createDataFrame(files, f"__tg_file string, {tag} long")
+    rows = spark.read.schema(schema).parquet(*[f"{target}/{name}" for name, _ in files])
+    named = rows.select(*columns, F.col("_metadata.file_name").alias("__tg_file"))
+    return named.join(F.broadcast(mapping), "__tg_file").select(F.col(tag).cast("long").alias(tag), *columns)

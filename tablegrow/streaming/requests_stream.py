@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablegrow.plans.request_run import KeyMaxima, apply_pending, pending_requests, run_start
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE
-from tablegrow.sources.sinks import append_once, committed_runs
+from tablegrow.sources.sinks import append_once, committed_rows, committed_runs
 from tablegrow.sources.tables import read_table
 
 
@@ -50,13 +50,16 @@ def serve_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.dropDuplicates(["request_id"])
-        done = committed_runs(spark, table)
-        fresh = requests.where(~F.concat(F.lit(f"{run_name}-"), F.col("request_id").cast("string")).isin(list(done)))
-        rows = pending_requests(fresh, d, read_table(spark, table), stored)
+        checked = pending_requests(requests, d, read_table(spark, table), stored)
+        # Requests committed before (delivered twice, or replayed after a restart) are
+        # skipped; only this batch's markers are read.
+        run_id = lambda r: f"{run_name}-{int(r['request_id'])}"
+        done = committed_runs(spark, table, run_ids=[run_id(r) for r in checked])
+        rows = [r for r in checked if run_id(r) not in done]
         entries, _ = apply_pending(spark, table, rows, d, run_name, started, order_first, maxima)
         for e in entries:
             if e.status == "rejected":
-                rejected = fresh.where(F.col("request_id") == e.request_id).withColumn("reason", F.lit(e.reason))
+                rejected = requests.where(F.col("request_id") == e.request_id).withColumn("reason", F.lit(e.reason))
                 append_once(rejected, quarantine, f"{run_name}-{e.request_id}", {"reason": e.reason})
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -65,18 +68,7 @@ def serve_requests(
 
 
 def served_rows(spark: SparkSession, table: str, run_name: str = "amplify") -> DataFrame:
-    """The rows the served requests appended, with their request_id, read from the commits."""
+    """The rows the served requests appended, with their request_id, read from the commits in one scan."""
     data = read_table(spark, table)
-    frames = []
-    for run_id, info in sorted(committed_runs(spark, table).items()):
-        if not run_id.startswith(f"{run_name}-") or not info.get("files"):
-            continue
-        rows = spark.read.schema(data.schema).parquet(*[f"{table}/{f}" for f in info["files"]])
-        frames.append(rows.select(F.lit(int(info["request_id"])).cast("long").alias("request_id"), *data.columns))
-    if not frames:
-        return data.limit(0).select(F.lit(None).cast("long").alias("request_id"), *data.columns)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
+    runs = {k: v for k, v in committed_runs(spark, table).items() if k.startswith(f"{run_name}-")}
+    return committed_rows(spark, table, runs, data.schema)

@@ -2,7 +2,7 @@ import uuid
 
 import pytest
 
-from tablegrow.sources.sinks import append_once, append_rows, committed_runs
+from tablegrow.sources.sinks import append_once, append_rows, committed_rows, committed_runs
 from tablegrow.sources.storage import FileSystem, materialize, release_scratch, scratch_path
 
 
@@ -83,3 +83,19 @@ def test_append_to_catalog_table_by_name(spark):
             append_rows(spark.createDataFrame([("x",)], "k string"), name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_committed_rows_tag_each_row_with_its_run(spark, tmp_path):
+    target = str(tmp_path / "t")
+    schema = "k long, v string"
+    append_once(spark.createDataFrame([(1, "a"), (2, None)], schema).repartition(2), target, "run-7", {"request_id": 7})
+    append_once(spark.createDataFrame([(3, "c")], schema), target, "run-9", {"request_id": 9})
+    append_once(spark.createDataFrame([], schema), target, "run-11", {"request_id": 11})
+    runs = committed_runs(spark, target)
+    stored = spark.read.parquet(target).schema
+    rows = sorted(tuple(r) for r in committed_rows(spark, target, runs, stored).collect())
+    assert rows == [(7, 1, "a"), (7, 2, None), (9, 3, "c")]
+    only = committed_runs(spark, target, run_ids=["run-9", "run-404"])
+    assert list(only) == ["run-9"]
+    empty = committed_rows(spark, target, {}, stored)
+    assert empty.columns == ["request_id", "k", "v"] and empty.count() == 0
