@@ -27,7 +27,7 @@ from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
 from tablegrow.operators.ordering import source_order
 from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, checked_request_rows
-from tablegrow.sources.sinks import COMMITS_DIR, append_once, append_rows, committed_runs, record_run
+from tablegrow.sources.sinks import COMMITS_DIR, append_once, append_rows, committed_rows, committed_runs, record_run
 from tablegrow.sources.storage import FileSystem, materialize
 from tablegrow.sources.tables import read_table
 
@@ -178,15 +178,15 @@ def apply_pending(
     started: dt.datetime,
     order_first: str | None = None,
     maxima: KeyMaxima | None = None,
-) -> tuple[list[LogEntry], list[DataFrame]]:
-    """Apply checked requests in the given order; return their log entries and new rows (with request_id)."""
+) -> tuple[list[LogEntry], list[str]]:
+    """Apply checked requests in the given order; return their log entries and the run ids that added rows."""
     accepted = [r for r in rows if r["status"] == "accepted"]
     # Only the markers of these requests are read, not the folder's whole commit history.
     committed = committed_runs(spark, table, run_ids=[f"{run_name}-{int(r['request_id'])}" for r in accepted])
     maxima = maxima or KeyMaxima()
     lookup = DefaultsLookup.for_requests(dictionary, accepted)
     entries: list[LogEntry] = []
-    frames: list[DataFrame] = []
+    added: list[str] = []
     for req in rows:
         if req["status"] != "accepted":
             entries.append(LogEntry(int(req["request_id"]), req["status"], req["reason"]))
@@ -196,23 +196,14 @@ def apply_pending(
         )
         entries.append(entry)
         if new is not None:
-            frames.append(new.select(F.lit(entry.request_id).cast("long").alias("request_id"), *new.columns))
-    return entries, frames
+            added.append(f"{run_name}-{entry.request_id}")
+    return entries, added
 
 
 def log_frame(spark: SparkSession, entries: list[LogEntry]) -> DataFrame:
     return spark.createDataFrame([tuple(asdict(e).values()) for e in entries], LOG_SCHEMA)
 
 
-def union_new_rows(data: DataFrame, frames: list[DataFrame]) -> DataFrame:
-    if not frames:
-        return data.limit(0).select(F.lit(None).cast("long").alias("request_id"), *data.columns)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def run_requests(
     spark: SparkSession,
     table: str,
@@ -233,9 +224,9 @@ def run_requests(
     started = run_start(spark, table, run_name)
     data = read_table(spark, table)
     rows = pending_requests(requests, dictionary, data, stored)
-    entries, frames = apply_pending(spark, table, rows, dictionary, run_name, started, order_first)
+    entries, added = apply_pending(spark, table, rows, dictionary, run_name, started, order_first)
     log = log_frame(spark, entries)
     if quarantine is not None:
         rejected = log.where(F.col("status") == "rejected").select("request_id", "reason")
         append_rows(materialize(rejected.join(requests, "request_id"), "quarantine"), quarantine)
-    return union_new_rows(data, frames), log
+    return committed_rows(spark, table, committed_runs(spark, table, run_ids=added), data.schema), log
