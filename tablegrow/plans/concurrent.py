@@ -45,7 +45,7 @@ def reserve_keys(spark: SparkSession, table: str, column: str, n: int, writer: s
     for _ in range(attempts):
         ends = [json.loads(fs.read_text(f"{folder}/{name}"))["end"] for name in fs.list(folder)]
         start = max([data_max, *ends]) + 1
-        record = {"start": start, "end": start + n - 1, "writer": writer}
+        record = {"start": start, "end": start + n - 1, "writer": writer, "column": column}
         if fs.create_new(f"{folder}/{start:020d}", json.dumps(record)):
             return start - 1
     raise RuntimeError(f"could not reserve keys of {column} after {attempts} attempts")
@@ -117,11 +117,13 @@ def key_reservations(spark: SparkSession, table: str) -> DataFrame:
     if not fs.exists(root) or not any(fs.list(f"{root}/{c}") for c in fs.list(root)):
         return spark.createDataFrame([], out_schema)
     reserved = (
-        spark.read.schema("start long, end long, writer string")
+        spark.read.schema("start long, end long, writer string, column string")
         .json(f"{root}/*/*")
         .select(
-            # The folder above each reservation file names the key column.
-            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("column_name"),
+            # Records name their column; for records without it, the folder above the file does.
+            F.coalesce(F.col("column"), F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)).alias(
+                "column_name"
+            ),
             F.col("start").alias("key_start"),
             F.col("end").alias("key_end"),
             "writer",

@@ -34,6 +34,13 @@ def test_key_reservations_mark_committed_and_abandoned_blocks(spark, tmp_path):
         ("k", 12, 14, 3, "run.2.bbbb", "run.2", "abandoned"),
     ]
     assert stopped == 11
+    # A column name that a file URI would percent-encode comes back as written.
+    spaced = str(tmp_path / "s")
+    spark.createDataFrame([(1,)], "`key no` long").write.parquet(spaced)
+    reserve_keys(spark, spaced, "key no", 4, "run.3.cccc")
+    assert [tuple(r) for r in key_reservations(spark, spaced).collect()] == [
+        ("key no", 2, 5, 4, "run.3.cccc", "run.3", "abandoned")
+    ]
     assert list(key_reservations(spark, table).columns) == [
         "column_name", "key_start", "key_end", "n_keys", "writer", "run_id", "status"
     ]
