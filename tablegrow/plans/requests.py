@@ -199,6 +199,8 @@ def column_key_defects(data: DataFrame) -> DataFrame:
     One pass over the table computes every column at once; text counts as an
     integer after trimming blanks, any other non-integer type never does.
     """
+    if not data.columns:
+        return data.sparkSession.createDataFrame([], "cu string, bad boolean")
     aggs = []
     for f in data.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -245,8 +247,12 @@ def checked_request_rows(
     )
     bad_columns = known.groupBy("request_id").agg(F.count_if(F.col("c_name").isNull()).alias("n_bad"))
 
-    defects = column_key_defects(data)
     keyed = resolved.select("request_id", F.explode(upper_list("extend_cols")).alias("cu"))
+    # Only columns some request regenerates are profiled, so the scan reads those
+    # columns and not the whole width of the table.  Their names are at most the
+    # table's column names, so fetching them is bounded by the schema.
+    named = {r[0] for r in keyed.select("cu").distinct().collect()}
+    defects = column_key_defects(data.select(*[F.col(f"`{c}`") for c in data.columns if c.upper() in named]))
     # One row per column of the stored table: bounded by its schema, so broadcast.
     non_numeric = keyed.join(F.broadcast(defects), "cu", "left").groupBy("request_id").agg(
         F.count_if(F.coalesce(F.col("bad"), F.lit(False))).alias("n_non_numeric")
