@@ -38,7 +38,7 @@ WORD_BYTES = byte_table([(0x20, 0x20), (0x09, 0x0D)])
 #: Orders intersected per region, and the chance that a pair exactly at the threshold shares no region.
 ORDERS = 5
 MISS = 1e-11
-#: Most documents of one ring compared in one task at once.
+#: Documents of one ring are compared in pairs of blocks of about this size.
 BLOCK = 256
 
 
@@ -198,12 +198,21 @@ def _region_links(members: DataFrame, rows: DataFrame, words: int, percent: int)
     )
     ring = F.floor(F.col("distance") / (width + 1e-9))
     ringed = materialize(open_rest.select("region", "id", "group", F.explode(F.array(ring, ring + 1)).alias("ring")), "rings")
-    sizes = ringed.groupBy("region", "ring").agg(
-        F.ceil(F.count(F.lit(1)) * 2 / BLOCK).cast("int").alias("parts"), F.min("group").alias("low"), F.max("group").alias("high")
-    ).where("low < high").drop("low", "high")
-    dealt = ringed.join(sizes, ["region", "ring"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.struct(F.least(o, "part").alias("p"), F.greatest(o, "part").alias("q")))
-    blocks = dealt.withColumn("block", F.explode(others)).join(sets, "id")
+    # Documents of a ring's largest group are linked already: they are compared with the others only.
+    sizes = ringed.groupBy("region", "ring", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("region", "ring").agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("all")
+    ).where("all > most")
+    in_largest, parts = F.col("group") == F.col("largest"), lambda n: F.ceil(n / BLOCK).cast("int")
+    dealt = ringed.join(sizes, ["region", "ring"]).withColumns(
+        {"linked": parts(F.col("most")), "others": parts(F.col("all") - F.col("most"))}
+    ).withColumn("part", F.pmod(F.xxhash64("id"), F.when(in_largest, F.col("linked")).otherwise(F.col("others"))).cast("int"))
+    pair = lambda p, q: F.struct(p.alias("p"), q.alias("q"))
+    upto = lambda name: F.sequence(F.lit(0), F.col(name) - 1)
+    part = F.col("part")
+    with_linked = F.transform(upto("linked"), lambda q: pair(part, -1 - q))
+    with_others = F.filter(F.transform(upto("others"), lambda r: pair(F.least(r, part), F.greatest(r, part))), lambda b: b["p"] < b["q"])
+    own = F.when(in_largest, F.transform(upto("others"), lambda r: pair(r, -1 - part))).otherwise(F.concat(with_linked, with_others))
+    blocks = dealt.withColumn("block", F.explode(own)).join(sets, "id")
     found = blocks.select("region", "ring", "block", "id", "group", "shingles").groupBy("region", "ring", "block").applyInPandas(
         _block_links(percent), "a long, b long"
     )
