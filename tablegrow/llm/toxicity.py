@@ -7,6 +7,7 @@ occurs in many unrelated toxic documents and hardly in clean ones.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -191,10 +192,18 @@ def train_field(texts: list, label: np.ndarray) -> ToxicField:
 
 
 def _trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most: int) -> ToxicField:
+    """Train in one task on a bounded sample of labelled documents."""
     chosen = sample(labels.where("label = 1"), most).union(sample(labels.where("label = 0"), 3 * most))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
-    return train_field([r["text"] for r in rows], np.array([r["label"] for r in rows], float))
+    labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("double"))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((text or "", label) for batch in batches for text, label in zip(*(c.to_pylist() for c in batch.columns)))
+        model = train_field([text for text, _ in rows], np.array([label for _, label in rows], float))
+        model.weights = model.weights.astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    return pickle.loads(labelled.repartition(1).mapInArrow(train, "model binary").first()[0])
 
 
 def tag_texts(texts: pa.Array, model: ToxicField) -> tuple[np.ndarray, list[list[dict]]]:
