@@ -30,10 +30,10 @@ def byte_table(excluded: list[tuple[int, int]]) -> np.ndarray:
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column in one array, and each row's offsets; null counts as empty."""
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    if not len(offsets):
-        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     data = column.buffers()[2]
     flat = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return flat[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -155,6 +155,8 @@ def unrelated(words: Words) -> np.ndarray:
     Copies of a toxic document would make all its words look toxic.
     """
     filled = np.flatnonzero(words.per_row)
+    if not len(filled):
+        return filled
     first = (np.cumsum(words.per_row) - words.per_row)[filled]
     hashes, leader = words.hashes(), np.arange(len(filled))
     for turn in range(12):
@@ -203,7 +205,8 @@ def _trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, mos
         model.weights = model.weights.astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
-    return pickle.loads(labelled.repartition(1).mapInArrow(train, "model binary").first()[0])
+    models = labelled.repartition(1).mapInArrow(train, "model binary").collect()
+    return pickle.loads(models[0][0]) if models else ToxicField()
 
 
 def tag_texts(texts: pa.Array, model: ToxicField) -> tuple[np.ndarray, list[list[dict]]]:
