@@ -39,7 +39,7 @@ from tablegrow.operators.columns import (
     resolve_columns,
     resolve_keys,
 )
-from tablegrow.operators.ordering import first_rows_counted, number_rows_counted
+from tablegrow.operators.ordering import first_rows_counted, input_splits, number_rows_counted
 
 J = "__tg_j"
 SRC = "__tg_src"
@@ -115,9 +115,7 @@ def fan_out(numbered: DataFrame, m: int, n: int, rn: str) -> DataFrame:
     copies = -(-n // m)
     if copies <= MAX_COPIES_PER_ROW:
         parts = max(1, -(-n // ROWS_PER_TASK))
-        src = numbered
-        if parts > numbered.rdd.getNumPartitions():
-            src = numbered.repartition(parts)
+        src = numbered.repartition(parts) if parts > input_splits(numbered) else numbered
         out = src.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(COPY))
         # Copy index times m can pass 2^31 on large tables: compute in 64 bits.
         offset = F.col(COPY).cast("long") * F.lit(m).cast("long")

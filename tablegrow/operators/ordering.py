@@ -33,7 +33,10 @@ OFFSET = "__tg_offset"
 SMALL_TOP_K = 10_000
 # Spark's top-k merges k rows from every task in one task; above this many
 # merged rows the input is first cut down to a sampled prefix of the order.
-MAX_MERGED_ROWS = 10_000_000
+MAX_MERGED_ROWS = 1_000_000
+
+# Spark gives inputs without statistics a size beyond this.
+UNKNOWN_BYTES = 1 << 60
 
 # Seed of the random tiebreak; any value works, a fixed one keeps plans stable.
 TIE_SEED = 20000136
@@ -58,6 +61,36 @@ def order_columns(df: DataFrame, order_by: Sequence[OrderItem]) -> list[Column]:
     return cols
 
 
+def resolved_order(df: DataFrame, order_by: Sequence[OrderItem]) -> list[OrderItem]:
+    """Names and positions in ``order_by`` as ``df`` spells its columns; expressions stay.
+
+    Letter case counts only when ``spark.sql.caseSensitive`` says so.
+    """
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+    known = {c if exact else c.lower(): c for c in df.columns}
+    out: list[OrderItem] = []
+    for item in order_by:
+        if isinstance(item, int) and not isinstance(item, bool) and 1 <= item <= len(df.columns):
+            item = df.columns[item - 1]
+        elif isinstance(item, str):
+            item = known.get(item if exact else item.lower(), item)
+        out.append(item)
+    return out
+
+
+def input_splits(df: DataFrame) -> int:
+    """About how many tasks read the tables behind ``df``, from their sizes; no job runs.
+
+    Inputs of unknown size count as one task's share.
+    """
+    spark = df.sparkSession
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    size = sum(s for s in sizes if s < UNKNOWN_BYTES)
+    per_task = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return max(1, -(-size // per_task))
+
+
 def source_order(df: DataFrame, first: str | None = None) -> list[str]:
     """``first`` and then every other column in table order: a total order up to identical rows."""
     cols = list(df.columns)
@@ -91,7 +124,7 @@ def _numbered_stage(df: DataFrame, order_by: Sequence[OrderItem]) -> tuple[DataF
     keys = order_columns(df, order_by)
     tied = df.withColumn(TIE, F.rand(TIE_SEED))
     order = [*keys, F.col(TIE).asc()]
-    splits = df.rdd.getNumPartitions()
+    splits = input_splits(df)
     if splits > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         # As many sort partitions as input splits, so each sorts about one split of data.
         ranged = tied.repartitionByRange(splits, *order)
@@ -208,7 +241,8 @@ def first_rows_counted(
     if k < 0:
         raise ValueError("k cannot be negative")
     _check_name(df, name)
-    if k <= SMALL_TOP_K and k * df.rdd.getNumPartitions() <= MAX_MERGED_ROWS:
+    order_by = resolved_order(df, order_by)
+    if k <= SMALL_TOP_K and k * input_splits(df) <= MAX_MERGED_ROWS:
         return _top_k_numbered(df, order_by, k, name)
     cut, m = _prefix_cut(df, order_by, k)
     if cut is not None:

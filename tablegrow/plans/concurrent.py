@@ -27,14 +27,22 @@ from tablegrow.operators.ordering import source_order
 from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.request_run import pending_requests, run_start
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE
-from tablegrow.sources.sinks import COMMITS_DIR, append_once, committed_rows, committed_runs
+from tablegrow.sources.sinks import (
+    COMMITS_DIR,
+    append_once,
+    committed_rows,
+    committed_runs,
+    finish_run,
+    record_run,
+    unfinished_run,
+)
 from tablegrow.sources.storage import FileSystem
 from tablegrow.sources.tables import read_table
 
 RESERVATIONS_DIR = "_reservations"
 
 
-def reserve_keys(spark: SparkSession, table: str, column: str, n: int, writer: str, attempts: int = 100) -> int:
+def reserve_keys(spark: SparkSession, table: str, column: str, n: int, writer: str) -> int:
     """Reserve ``n`` keys of ``column`` above everything written or reserved; return the base (first key - 1)."""
     fs = FileSystem(spark, table)
     folder = f"{table}/{RESERVATIONS_DIR}/{column}"
@@ -42,13 +50,14 @@ def reserve_keys(spark: SparkSession, table: str, column: str, n: int, writer: s
     # Keys written by writers that reserve are all inside reservations, so the
     # table's greatest key is read once; retries only list the reservations.
     data_max = derive_bases(read_table(spark, table), [column])[column]
-    for _ in range(attempts):
-        ends = [json.loads(fs.read_text(f"{folder}/{name}"))["end"] for name in fs.list(folder)]
+    while True:
+        # Blocks form one chain, so the one that starts last also ends last.
+        newest = max(fs.records(folder), key=int, default=None)
+        ends = [json.loads(fs.read_text(f"{folder}/{newest}"))["end"]] if newest else []
         start = max([data_max, *ends]) + 1
         record = {"start": start, "end": start + n - 1, "writer": writer, "column": column}
         if fs.create_new(f"{folder}/{start:020d}", json.dumps(record)):
             return start - 1
-    raise RuntimeError(f"could not reserve keys of {column} after {attempts} attempts")
 
 
 def apply_concurrently(
@@ -79,13 +88,18 @@ def apply_concurrently(
         run_id = f"{run_name}-{rid}"
         if run_id in done:
             return run_id
+        if unfinished_run(spark, table, run_id) is not None:
+            # Its rows lie ready under the keys reserved before the stop.
+            finish_run(spark, table, run_id)
+            return run_id
         current = read_table(spark, table)
         keys = resolve_columns(current, req["extend_cols"], "key column")
         resets = resolve_columns(current, req["default_cols"], "default column")
         n, width = int(req["n_rows"]), req["key_width"]
         bases = {c: reserve_keys(spark, table, c, n, f"{run_id}.{uuid.uuid4().hex}") for c in keys}
-        if any(not key_fits_width(b + n, width) for b in bases.values()):
-            return None
+        if any(not key_fits_width(b + j, width) for b in bases.values() for j in (1, n)):
+            record_run(spark, table, run_id, {"request_id": rid, "status": "rejected", "reason": "overflow"})
+            return run_id
         defaults = lookup.values(current, req["t_owner"], req["t_table"], resets, started)
         new = amplify(current, n, source_order(current, order_first or keys[0]),
                       {c: KeySpec(b, width) for c, b in bases.items()}, defaults)

@@ -109,22 +109,19 @@ def contract_key_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key value that breaks uniqueness or numeric parsing, with its texts and counts.
 
     Numeric keys group by integer value (so ``'00020000137'`` and
-    ``' 00020000137'`` meet); each non-numeric text is its own group.
+    ``' 00020000137'`` meet); each non-numeric text is its own group.  Defects
+    are found in the key column alone; whole rows are read and compared only for
+    the keys that have one.
     """
     df = contracts(spark, tables_dir)
     t = F.col(KEY)
     v = parse_key(t)
-    keyed = df.where(t.isNotNull()).select(
-        v.alias("key_value"),
-        F.when(v.isNull(), t).alias("__tg_text"),
-        t.alias("__tg_raw"),
-        F.struct(*[F.col(c) for c in df.columns]).alias("__tg_row"),
-    )
+    value, text = v.alias("key_value"), F.coalesce(F.when(v.isNull(), t), F.lit("")).alias("__tg_text")
+    keyed = df.where(t.isNotNull()).select(value, text, t.alias("__tg_raw"))
     raw = F.col("__tg_raw")
     groups = keyed.groupBy("key_value", "__tg_text").agg(
         F.array_sort(F.collect_set(raw)).alias("key_texts"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.col("__tg_row")).alias("n_distinct_rows"),
         F.max((raw != F.trim(raw)).cast("int")).alias("__tg_padded"),
     )
     defect = (
@@ -133,7 +130,15 @@ def contract_key_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("repeated"))
     )
     keep = F.col("key_value").isNull() | (F.col("n_rows") >= 2) | (F.col("__tg_padded") == 1)
-    return groups.where(keep).select("key_value", "key_texts", "n_rows", "n_distinct_rows", defect.alias("defect"))
+    found = groups.where(keep).select("key_value", "__tg_text", "key_texts", "n_rows", defect.alias("defect"))
+    rows = df.where(t.isNotNull()).select(value, text, F.struct(*[F.col(c) for c in df.columns]).alias("__tg_row"))
+    keys = found.select(F.col("key_value").alias("__tg_v"), F.col("__tg_text").alias("__tg_t"))
+    same = F.col("key_value").eqNullSafe(F.col("__tg_v")) & (F.col("__tg_text") == F.col("__tg_t"))
+    distinct = rows.join(keys, same, "left_semi").groupBy("key_value", "__tg_text").agg(
+        F.count_distinct("__tg_row").alias("n_distinct_rows")
+    )
+    counted = distinct.select(F.col("key_value").alias("__tg_v"), F.col("__tg_text").alias("__tg_t"), "n_distinct_rows")
+    return found.join(counted, same).select("key_value", "key_texts", "n_rows", "n_distinct_rows", "defect")
 
 
 NUMBERED_CONTRACTS_SQL = f"""
@@ -153,6 +158,7 @@ def normalized_contract_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = F.col(KEY)
     normalized = (
         F.when(t.isNull(), F.lit(None).cast("string"))
+        .when(is_numeric_key(t) & parse_key(t).isNull(), F.raise_error(F.concat(F.lit("key is too long: "), t)))
         .when(is_numeric_key(t), format_key(parse_key(t), CLONE_KEY_WIDTH))
         .otherwise(F.raise_error(F.concat(F.lit("key is not numeric: "), t)))
     )

@@ -27,8 +27,16 @@ from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
 from tablegrow.operators.ordering import source_order
 from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, checked_request_rows
-from tablegrow.sources.sinks import COMMITS_DIR, append_once, append_rows, committed_rows, committed_runs, record_run
-from tablegrow.sources.storage import FileSystem, materialize
+from tablegrow.sources.sinks import (
+    COMMITS_DIR,
+    append_once,
+    committed_rows,
+    committed_runs,
+    finish_run,
+    record_run,
+    unfinished_run,
+)
+from tablegrow.sources.storage import FileSystem
 from tablegrow.sources.tables import read_table
 
 LOG_SCHEMA = (
@@ -84,6 +92,10 @@ class KeyMaxima:
             self._max.update(derive_bases(current, missing))
         return {c: self._max[c] for c in columns}
 
+    def forget(self) -> None:
+        """Read the maxima from the data again when next asked."""
+        self._max.clear()
+
     def appended(self, keys: dict[str, int], n: int, resets: dict[str, object]) -> None:
         for c, base in keys.items():
             if c in self._max and n > 0:
@@ -125,6 +137,11 @@ def apply_request(
     maxima = maxima or KeyMaxima()
     lookup = defaults_lookup or DefaultsLookup.for_requests(dictionary, [request])
     done = committed.get(run_id)
+    if done is None and unfinished_run(spark, table, run_id) is not None:
+        # All its rows were written before a stop: finish it as it was planned.
+        finish_run(spark, table, run_id)
+        done = committed_runs(spark, table, run_id)[run_id]
+        maxima.forget()
     current = read_table(spark, table)
     if done is not None:
         entry = LogEntry(**{k: done.get(k) for k in LogEntry.__dataclass_fields__})
@@ -139,7 +156,7 @@ def apply_request(
     else:
         bases = maxima.bases(current, keys)
     base = bases[keys[0]]
-    if n > 0 and any(not key_fits_width(bases[c] + n, width) for c in keys):
+    if n > 0 and any(not key_fits_width(bases[c] + j, width) for c in keys for j in (1, n)):
         entry = LogEntry(rid, "rejected", "overflow")
         record_run(spark, table, run_id, asdict(entry))
         return entry, None
@@ -150,9 +167,14 @@ def apply_request(
     defaults = lookup.values(current, request["t_owner"], request["t_table"], resets, started)
     specs = {c: KeySpec(bases[c], width) for c in keys}
     order = source_order(current, order_first or keys[0])
-    new = amplify(current, n, order, specs, defaults)
     entry = LogEntry(rid, "accepted", None, n, base, key_text(base + 1, width), key_text(base + n, width))
-    append_once(new, table, run_id, asdict(entry))
+    try:
+        append_once(amplify(current, n, order, specs, defaults), table, run_id, asdict(entry))
+    except TypeError:
+        # New keys of another type than the column's: found before any row is written.
+        entry = LogEntry(rid, "rejected", "key_type")
+        record_run(spark, table, run_id, asdict(entry))
+        return entry, None
     maxima.appended(bases, n, lookup.literals(request["t_owner"], request["t_table"], resets))
     return entry, _committed_rows(spark, table, current.schema, committed_runs(spark, table, run_id)[run_id])
 
@@ -200,6 +222,16 @@ def apply_pending(
     return entries, added
 
 
+def quarantine_rejected(requests: DataFrame, entries: list[LogEntry], quarantine: str, run_name: str) -> None:
+    """Append every rejected request with its reason to ``quarantine``, once per request id."""
+    rejected = [e for e in entries if e.status == "rejected"]
+    done = committed_runs(requests.sparkSession, quarantine, run_ids=[f"{run_name}-{e.request_id}" for e in rejected])
+    for e in rejected:
+        if f"{run_name}-{e.request_id}" not in done:
+            row = requests.where(F.col("request_id") == e.request_id).withColumn("reason", F.lit(e.reason))
+            append_once(row, quarantine, f"{run_name}-{e.request_id}", {"reason": e.reason})
+
+
 def log_frame(spark: SparkSession, entries: list[LogEntry]) -> DataFrame:
     return spark.createDataFrame([tuple(asdict(e).values()) for e in entries], LOG_SCHEMA)
 
@@ -227,6 +259,5 @@ def run_requests(
     entries, added = apply_pending(spark, table, rows, dictionary, run_name, started, order_first)
     log = log_frame(spark, entries)
     if quarantine is not None:
-        rejected = log.where(F.col("status") == "rejected").select("request_id", "reason")
-        append_rows(materialize(rejected.join(requests, "request_id"), "quarantine"), quarantine)
+        quarantine_rejected(requests, entries, quarantine, run_name)
     return committed_rows(spark, table, committed_runs(spark, table, run_ids=added), data.schema), log

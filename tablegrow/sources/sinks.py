@@ -3,7 +3,8 @@
 A Parquet folder is both the source and the target of a clone, so every append
 compares names and types with the stored schema first: a folder append would
 otherwise accept any schema, and a text key could land in a numeric key column.
-Columns the new rows lack are filled with NULL.
+Columns the new rows lack are NULL in a folder; a catalog table fills in its own
+defaults.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from tablegrow.sources.tables import is_path
 
 COMMITS_DIR = "_commits"
 PENDING_DIR = "_pending"
+PLAN = "plan"
 _RUN_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
+# Files added by a run are named after it.
+_RUN_FILE = r"^of-(.+)--part-"
 
 
 def _case_sensitive(spark: SparkSession) -> bool:
@@ -42,11 +46,14 @@ def _stored_schema(spark: SparkSession, target: str) -> StructType | None:
     return None
 
 
-def align_to_schema(df: DataFrame, schema: StructType, case_sensitive: bool = False) -> DataFrame:
+def align_to_schema(
+    df: DataFrame, schema: StructType, case_sensitive: bool = False, fill_missing: bool = True
+) -> DataFrame:
     """Select ``df``'s columns in the order of ``schema``, matching by name.
 
     Raises on a column the schema lacks and on a type that differs; a schema
-    column missing from ``df`` becomes NULL of its type.
+    column missing from ``df`` becomes NULL of its type, or is left out without
+    ``fill_missing``.
     """
     norm = (lambda s: s) if case_sensitive else (lambda s: s.lower())
     have = {norm(f.name): f for f in df.schema.fields}
@@ -58,7 +65,8 @@ def align_to_schema(df: DataFrame, schema: StructType, case_sensitive: bool = Fa
     for field in schema.fields:
         src = have.get(norm(field.name))
         if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            if fill_missing:
+                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         if src.dataType != field.dataType:
             raise TypeError(
@@ -72,13 +80,15 @@ def align_to_schema(df: DataFrame, schema: StructType, case_sensitive: bool = Fa
 def append_rows(df: DataFrame, target: str) -> DataFrame:
     """Append ``df`` to a Parquet folder or catalog table, matching columns by name.
 
-    Returns the rows as written (aligned to the table's schema).  The rows should
-    not depend lazily on the target itself: materialize them first when they were
-    derived from it, so the append cannot see its own output.
+    Returns the rows handed to the table: for a folder with NULL in the columns
+    ``df`` lacks, for a catalog table without them, since the table's declared
+    defaults apply there.  The rows should not depend lazily on the target itself:
+    materialize them first when they were derived from it, so the append cannot
+    see its own output.
     """
     spark = df.sparkSession
     schema = _stored_schema(spark, target)
-    rows = df if schema is None else align_to_schema(df, schema, _case_sensitive(spark))
+    rows = df if schema is None else align_to_schema(df, schema, _case_sensitive(spark), fill_missing=is_path(target))
     if is_path(target):
         rows.write.mode("append").parquet(target)
     elif schema is None:
@@ -107,7 +117,7 @@ def committed_runs(
     fs = FileSystem(spark, target)
     if run_id is not None:
         run_ids = [run_id]
-    names = fs.list(f"{target}/{COMMITS_DIR}") if run_ids is None else list(dict.fromkeys(run_ids))
+    names = fs.records(f"{target}/{COMMITS_DIR}") if run_ids is None else list(dict.fromkeys(run_ids))
     out = {}
     for name in names:
         path = f"{target}/{COMMITS_DIR}/{name}"
@@ -117,47 +127,55 @@ def committed_runs(
     return out
 
 
+def unfinished_run(spark: SparkSession, target: str, run_id: str) -> dict | None:
+    """What a run recorded that wrote all its rows but stopped before its commit, else None."""
+    fs = FileSystem(spark, target)
+    plan = f"{target}/{PENDING_DIR}/{run_id}/{PLAN}"
+    if fs.exists(f"{target}/{COMMITS_DIR}/{run_id}") or not fs.exists(plan):
+        return None
+    return json.loads(fs.read_text(plan))
+
+
+def finish_run(spark: SparkSession, target: str, run_id: str) -> bool:
+    """Move a written run's files into ``target`` and commit it; True when this call committed it."""
+    fs = FileSystem(spark, target)
+    own = f"{target}/{PENDING_DIR}/{run_id}"
+    record = json.loads(fs.read_text(f"{own}/{PLAN}"))
+    for name in record["files"]:
+        source = f"{own}/{record['attempt']}/{name.removeprefix(f'of-{run_id}--')}"
+        if not fs.exists(f"{target}/{name}") and not fs.rename(source, f"{target}/{name}"):
+            if not fs.exists(f"{target}/{name}"):
+                raise OSError(f"could not move {name} into {target}")
+    fs.mkdirs(f"{target}/{COMMITS_DIR}")
+    return fs.create_new(f"{target}/{COMMITS_DIR}/{run_id}", json.dumps(record))
+
+
 def append_once(df: DataFrame, target: str, run_id: str, info: dict | None = None) -> bool:
     """Append ``df`` to the Parquet folder ``target`` exactly once per ``run_id``.
 
-    The rows are first written completely into a hidden attempt folder under
-    ``target/_pending``.  Its files are then moved into ``target`` one by one
-    (each move is atomic) and a commit marker ``target/_commits/<run_id>`` is
-    created last.  A rerun finds the marker and adds nothing; a rerun after a
-    stop between the write and the marker finishes moving the complete attempt
-    instead of writing the rows again.  Returns True when this call appended.
+    The rows are first written completely into a hidden folder named after the
+    run.  Then a plan is stored there with ``info`` and the full list of files,
+    the files are moved into ``target`` one by one, and the commit marker
+    ``target/_commits/<run_id>`` is created last.  A rerun finds the marker and
+    adds nothing.  After a stop between the plan and the marker it finishes the
+    stored plan, whatever rows and ``info`` it is called with.  Returns True when
+    this call committed the run.
     """
     if not _RUN_ID.match(run_id):
         raise ValueError(f"run id must be letters, digits, '.', '_' or '-': {run_id!r}")
     spark = df.sparkSession
     fs = FileSystem(spark, target)
-    marker = f"{target}/{COMMITS_DIR}/{run_id}"
-    if fs.exists(marker):
+    if fs.exists(f"{target}/{COMMITS_DIR}/{run_id}"):
         return False
-    pending = f"{target}/{PENDING_DIR}"
-    attempt = None
-    for name in fs.list(pending):
-        if name.startswith(run_id + ".") and fs.exists(f"{pending}/{name}/_SUCCESS"):
-            attempt = f"{pending}/{name}"
-            break
-    if attempt is None:
+    own = f"{target}/{PENDING_DIR}/{run_id}"
+    if not fs.exists(f"{own}/{PLAN}"):
         schema = _stored_schema(spark, target)
         rows = df if schema is None else align_to_schema(df, schema, _case_sensitive(spark))
-        attempt = f"{pending}/{run_id}.{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(attempt)
-    fs.mkdirs(target)
-    moved = []
-    for name in fs.list(attempt):
-        if name.startswith(("_", ".")):
-            continue
-        if fs.rename(f"{attempt}/{name}", f"{target}/{name}"):
-            moved.append(name)
-        elif not fs.exists(f"{target}/{name}"):
-            raise OSError(f"could not move {name} into {target}")
-    fs.mkdirs(f"{target}/{COMMITS_DIR}")
-    record = dict(info or {})
-    record["files"] = moved
-    return fs.create_new(marker, json.dumps(record, default=str))
+        attempt = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(f"{own}/{attempt}")
+        files = [f"of-{run_id}--{name}" for name in fs.records(f"{own}/{attempt}") if not name.startswith("_")]
+        fs.create_new(f"{own}/{PLAN}", json.dumps({**(info or {}), "files": files, "attempt": attempt}, default=str))
+    return finish_run(spark, target, run_id)
 
 
 def record_run(spark: SparkSession, target: str, run_id: str, info: dict | None = None) -> bool:
@@ -174,16 +192,15 @@ def committed_rows(
 ) -> DataFrame:
     """Rows appended by the given committed runs, with each run's ``tag`` value as a first column.
 
-    All their files are read in one scan; each row takes the tag of the run
-    that committed its file through a join on the file name.  That mapping has
-    one row per committed file, the files the scan lists anyway, so it is
-    broadcast.
+    The table is scanned once; a file's name says which run added it, so other
+    files are skipped and each row takes its run's tag through a small join.
     """
-    files = [(name, info.get(tag)) for info in runs.values() for name in (info.get("files") or [])]
     columns = [F.col(f"`{f.name}`") for f in schema.fields]
-    if not files:
+    added = [(run_id, info.get(tag)) for run_id, info in runs.items() if info.get("files")]
+    if not added:
         return spark.createDataFrame([], schema).select(F.lit(None).cast("long").alias(tag), *columns)
-    mapping = spark.createDataFrame(files, f"__tg_file string, {tag} long")
-    rows = spark.read.schema(schema).parquet(*[f"{target}/{name}" for name, _ in files])
-    named = rows.select(*columns, F.col("_metadata.file_name").alias("__tg_file"))
-    return named.join(F.broadcast(mapping), "__tg_file").select(F.col(tag).cast("long").alias(tag), *columns)
+    name = F.col("_metadata.file_name")
+    rows = spark.read.schema(schema).parquet(target).where(name.startswith("of-"))
+    named = rows.select(*columns, F.regexp_extract(name, _RUN_FILE, 1).alias("__tg_run"))
+    tags = spark.createDataFrame(added, "__tg_run string, __tg_tag long")
+    return named.join(tags, "__tg_run").select(F.col("__tg_tag").alias(tag), *columns)

@@ -99,30 +99,45 @@ class FileSystem:
     def create_new(self, path: str, text: str) -> bool:
         """Create a file with ``text`` unless it exists; False when it already did.
 
-        The check and the creation are one atomic step: on the local file
-        system through an exclusive open, elsewhere through the file system's
-        create-without-overwrite (atomic on HDFS).
+        The text is written to a hidden file first and then published under its
+        name in one step that fails if the name is taken: a hard link on the local
+        file system, a rename elsewhere (atomic on HDFS).  So no reader sees a
+        part of it.
         """
+        folder, _, name = path.rpartition("/")
+        hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
         local = self._local(path)
         if local is not None:
+            draft = self._local(hidden)
+            with open(draft, "x", encoding="utf-8") as out:
+                out.write(text)
             try:
-                fd = os.open(local, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
+                os.link(draft, local)
             except FileExistsError:
                 return False
-            with os.fdopen(fd, "w", encoding="utf-8") as out:
-                out.write(text)
+            finally:
+                os.unlink(draft)
             return True
-        try:
-            out = self._fs.create(self._p(path), False)
-        except Exception:
-            if self.exists(path):
-                return False
-            raise
+        if self.exists(path):
+            return False
+        out = self._fs.create(self._p(hidden), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        return True
+        try:
+            published = self.rename(hidden, path)
+        except Exception:
+            if not self.exists(path):
+                raise
+            published = False
+        if not published:
+            self.delete(hidden)
+        return published
+
+    def records(self, path: str) -> list[str]:
+        """Names in a folder without hidden files, which may still be in the making."""
+        return [name for name in self.list(path) if not name.startswith(".")]
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._p(path))

@@ -13,12 +13,18 @@ the source files, so a restart neither loses nor repeats a request.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablegrow.plans.request_run import KeyMaxima, apply_pending, pending_requests, run_start
+from tablegrow.plans.request_run import (
+    KeyMaxima,
+    LogEntry,
+    apply_pending,
+    pending_requests,
+    quarantine_rejected,
+    run_start,
+)
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE
-from tablegrow.sources.sinks import append_once, committed_rows, committed_runs
+from tablegrow.sources.sinks import committed_rows, committed_runs
 from tablegrow.sources.tables import read_table
 
 
@@ -46,7 +52,6 @@ def serve_requests(
     stream = reader.parquet(source_dir)
     d = read_table(spark, dictionary)
     started = run_start(spark, table, run_name)
-    maxima = KeyMaxima()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.dropDuplicates(["request_id"])
@@ -56,11 +61,11 @@ def serve_requests(
         run_id = lambda r: f"{run_name}-{int(r['request_id'])}"
         done = committed_runs(spark, table, run_ids=[run_id(r) for r in checked])
         rows = [r for r in checked if run_id(r) not in done]
-        entries, _ = apply_pending(spark, table, rows, d, run_name, started, order_first, maxima)
-        for e in entries:
-            if e.status == "rejected":
-                rejected = requests.where(F.col("request_id") == e.request_id).withColumn("reason", F.lit(e.reason))
-                append_once(rejected, quarantine, f"{run_name}-{e.request_id}", {"reason": e.reason})
+        # Maxima are read anew in each batch: others may append to the table meanwhile.
+        entries, _ = apply_pending(spark, table, rows, d, run_name, started, order_first, KeyMaxima())
+        # A request rejected just before a stop is committed but may not be in quarantine yet.
+        before = [LogEntry(int(i["request_id"]), i["status"], i.get("reason")) for i in done.values() if "status" in i]
+        quarantine_rejected(requests, [*before, *entries], quarantine, run_name)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -2,6 +2,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from tablegrow.plans.concurrent import key_reservations, reserve_keys
 from tablegrow.sources.sinks import append_once
+from tablegrow.sources.storage import FileSystem
 
 
 def test_reservations_never_overlap(spark, tmp_path):
@@ -44,3 +45,11 @@ def test_key_reservations_mark_committed_and_abandoned_blocks(spark, tmp_path):
     assert list(key_reservations(spark, table).columns) == [
         "column_name", "key_start", "key_end", "n_keys", "writer", "run_id", "status"
     ]
+
+
+def test_records_are_never_read_half_written(spark, tmp_path):
+    fs, path = FileSystem(spark, str(tmp_path)), str(tmp_path / "record")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        won = list(pool.map(lambda i: fs.create_new(path, f"text {i}"), range(16)))
+    assert won.count(True) == 1 and fs.read_text(path) == f"text {won.index(True)}"
+    assert fs.records(str(tmp_path)) == ["record"]

@@ -134,3 +134,9 @@ def test_large_first_rows_falls_back_when_cut_is_too_tight(spark, monkeypatch):
     got, count = ordering.first_rows_counted(df, ["i"], 10, "rn")
     assert count == 10
     assert sorted(r["i"] for r in got.collect()) == list(range(10))
+
+
+@pytest.mark.parametrize("k", [10_000, 10_001])
+def test_top_k_takes_names_in_any_letter_case(spark, k):
+    rows = top_k(spark.range(20_000).withColumnRenamed("id", "k"), ["K"], k)
+    assert (rows.count(), rows.agg({"k": "max"}).first()[0]) == (k, k - 1)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tablegrow.plans.growth import grow_in_rounds
 from tablegrow.plans.request_run import run_requests
 from tablegrow.plans.requests import request_checks
+from tablegrow.sources.storage import FileSystem
 
 T = dt.datetime(2026, 3, 1)
 DATA_SCHEMA = "k string, code string, flag string, stamp timestamp_ntz"
@@ -112,3 +113,44 @@ def test_grow_in_rounds_keeps_keys_unique(spark, tmp_path):
         (2, 7, "y"), (2, 8, "y"), (2, 9, "x"), (2, 10, "y"), (2, 11, "y"), (2, 12, "x"),
     ]
     assert spark.read.parquet(table).count() == 12
+
+
+def test_a_request_stopped_between_file_moves_keeps_its_keys(spark, tmp_path, monkeypatch):
+    table, d, reqs = _setup(spark, tmp_path)
+    reqs = reqs.where("request_id IN (1, 2, 3)")
+    whole, log = run_requests(spark, table, reqs, d, quarantine=str(tmp_path / "q1"), stored=("APP", "ITEMS"))
+    expected = sorted((r["request_id"], r["k"]) for r in whole.collect())
+    lines = sorted(tuple(r) for r in log.collect())
+    for moves in range(2):
+        folder = tmp_path / f"stop{moves}"
+        folder.mkdir()
+        table, d, _ = _setup(spark, folder)
+        done, rename = [], FileSystem.rename
+
+        def stopping(self, src, dst):
+            if len(done) == moves:
+                raise KeyboardInterrupt
+            done.append(dst)
+            return rename(self, src, dst)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(FileSystem, "rename", stopping)
+            try:
+                run_requests(spark, table, reqs, d, quarantine=str(folder / "q"), stored=("APP", "ITEMS"))
+            except KeyboardInterrupt:
+                pass
+        for _ in range(2):
+            rows, log = run_requests(spark, table, reqs, d, quarantine=str(folder / "q"), stored=("APP", "ITEMS"))
+            assert sorted((r["request_id"], r["k"]) for r in rows.collect()) == expected
+            assert sorted(tuple(r) for r in log.collect()) == lines
+        assert [r["request_id"] for r in spark.read.parquet(str(folder / "q")).collect()] == [3]
+
+
+def test_requests_that_cannot_be_written_do_not_stop_the_queue(spark, tmp_path):
+    table, d, _ = _setup(spark, tmp_path)
+    reqs = spark.createDataFrame(
+        [_req(1, 10, base=-1005, day=1), _req(2, 1, base=5, ext=("STAMP",), day=2), _req(3, 1, day=3)], REQ_SCHEMA
+    )
+    rows, log = run_requests(spark, table, reqs, d, stored=("APP", "ITEMS"))
+    assert [(r["request_id"], r["k"]) for r in rows.collect()] == [(3, " 004")]
+    assert {r["request_id"]: r["status"] for r in log.collect()} == {1: "rejected", 2: "rejected", 3: "accepted"}

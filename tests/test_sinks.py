@@ -2,7 +2,7 @@ import uuid
 
 import pytest
 
-from tablegrow.sources.sinks import append_once, append_rows, committed_rows, committed_runs
+from tablegrow.sources.sinks import append_once, append_rows, committed_rows, committed_runs, unfinished_run
 from tablegrow.sources.storage import FileSystem, materialize, release_scratch, scratch_path
 
 
@@ -38,16 +38,48 @@ def test_append_once_skips_committed_run(spark, tmp_path):
     assert "run-1" in committed_runs(spark, target)
 
 
-def test_append_once_finishes_a_stopped_attempt(spark, tmp_path):
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_append_once_finishes_a_run_stopped_after_any_move(spark, tmp_path, monkeypatch, moves):
     target = str(tmp_path / "stopped")
     spark.createDataFrame([(100,)], "k long").write.parquet(target)
-    # Simulate a stop after the attempt was written completely but before any file moved.
-    attempt = f"{target}/_pending/run-7.{uuid.uuid4().hex}"
-    spark.createDataFrame([(1,), (2,)], "k long").coalesce(1).write.parquet(attempt)
+    rows = spark.createDataFrame([(1,), (2,), (3,)], "k long").repartitionByRange(3, "k")
+    done, rename = [], FileSystem.rename
+
+    def stopping(self, src, dst):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(dst)
+        return rename(self, src, dst)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "rename", stopping)
+        try:
+            append_once(rows, target, "run-7", {"request_id": 7})
+        except KeyboardInterrupt:
+            assert unfinished_run(spark, target, "run-7")["request_id"] == 7
     other = spark.createDataFrame([(9,), (9,)], "k long")
-    assert append_once(other, target, "run-7") is True
-    assert sorted(r[0] for r in spark.read.parquet(target).collect()) == [1, 2, 100]
+    append_once(other, target, "run-7", {"request_id": 8})
+    assert sorted(r[0] for r in spark.read.parquet(target).collect()) == [1, 2, 3, 100]
     assert append_once(other, target, "run-7") is False
+    runs = committed_runs(spark, target)
+    assert sorted(tuple(r) for r in committed_rows(spark, target, runs, other.schema).collect()) == [(7, 1), (7, 2), (7, 3)]
+
+
+def test_run_ids_that_begin_alike_do_not_mix(spark, tmp_path):
+    target = str(tmp_path / "alike")
+    assert append_once(spark.createDataFrame([(1,)], "k long"), target, "run.1")
+    assert append_once(spark.createDataFrame([(2,)], "k long"), target, "run")
+    assert sorted(r[0] for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_catalog_defaults_apply_to_missing_columns(spark):
+    name = f"defaults_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {name} (k BIGINT, s STRING DEFAULT 'x') USING parquet")
+    try:
+        append_rows(spark.createDataFrame([(1,)], "k long"), name)
+        assert [tuple(r) for r in spark.table(name).collect()] == [(1, "x")]
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def test_scratch_paths_are_unique_under_checkpoint_dir(spark):

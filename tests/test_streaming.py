@@ -2,6 +2,7 @@ import datetime as dt
 
 from tablegrow.plans.request_run import run_requests
 from tablegrow.streaming import rekey_stream, serve_requests, served_rows
+from tablegrow.streaming.rekey_stream import issue_ordinals
 from tests.test_request_run import DATA_SCHEMA, DICT, DICT_SCHEMA, REQ_SCHEMA, T, _req
 
 
@@ -80,3 +81,19 @@ def test_request_run_resumed_after_a_stop_equals_an_uninterrupted_run(spark, tmp
     assert _rows(got) == _rows(expected)
     assert sorted(tuple(r) for r in log.collect()) == sorted(tuple(r) for r in expected_log.collect())
     assert spark.read.parquet(resumed).count() == spark.read.parquet(whole).count()
+
+
+def test_two_streams_into_one_sink_lose_and_repeat_nothing(spark, tmp_path):
+    source, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    _append_file(spark, [("a", 1), ("b", 2)], source, "k string, v int")
+    for name in ("one", "two"):
+        rekey_stream(spark, source, sink, str(tmp_path / name), key="k", base=0, width=3).awaitTermination()
+    assert sorted(r["new_key"] for r in spark.read.parquet(sink).collect()) == [" 001", " 002", " 003", " 004"]
+
+
+def test_a_run_gets_the_ordinals_it_was_issued_again(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    assert issue_ordinals(spark, sink, 3, "a-0") == 0
+    assert issue_ordinals(spark, sink, 2, "b-0") == 3
+    assert issue_ordinals(spark, sink, 3, "a-0") == 0
+    assert issue_ordinals(spark, sink, 1, "a-1") == 5
