@@ -25,7 +25,7 @@ WORD_BYTES = byte_table([(0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
 BEGINNINGS = (4, 6, 8)
 SLOTS = 1 << 20
 #: Most toxic documents that the field is trained on; of clean ones it takes up to three times as many.
-MAX_LABELLED = 1_000
+MAX_LABELLED = 700
 ROUNDS = 25
 
 
