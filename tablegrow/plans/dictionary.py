@@ -234,11 +234,6 @@ class DefaultsLookup:
         return out
 
 
-def default_literals(d: DataFrame, owner: str, table: str, columns: Sequence[str]) -> dict[str, str | None]:
-    """The literal text each column resets to (None for NULL, SYSDATE or no default)."""
-    return DefaultsLookup(d, [(owner, table, c) for c in columns]).literals(owner, table, columns)
-
-
 def table_defaults(
     d: DataFrame,
     data: DataFrame,
