@@ -71,17 +71,25 @@ def _named(contents: Column, bits: int) -> Column:
     return F.transform(contents, lambda c: F.struct(_bucket(c, bits).alias("bucket"), F.lit(0).alias("place")))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of each row in ``__row``, stored with it.
+
+    The splits of a scan, and with them the numbers, may change between two
+    reads when executors come and go, so rows are numbered only once.
+    """
+    return materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
 def name_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS, bucket_bits: int = 64
 ) -> DataFrame:
-    """One integer identity per row: ``row`` (its number in the table), ``id``, ``n_chars``, ``name``, ``text_sha256``.
+    """One integer identity per row of a :func:`numbered` table: ``row``, ``id``, ``n_chars``, ``name``, ``text_sha256``.
 
     Two rows have the same ``n_chars`` and ``name`` exactly when their texts are
-    the same; null counts as empty.  ``docs`` must be a stored table, so that it
-    reads alike each time.  ``text_sha256`` is for reports, not for comparing.
+    the same; null counts as empty.  ``text_sha256`` is for reports, not for comparing.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"))
+    rows = docs.select(F.col("__row").alias("row"), F.col(id_col).alias("id"), text.alias("text"))
     blocks = rows.select("row", F.posexplode(_blocks(F.col("text"), block_chars)).alias("at", "content"))
     first = rows.select(
         "row", "id", F.char_length("text").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"),
@@ -109,7 +117,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Null ids count as smallest; of rows with the same id and text the last one
     stays.  Empty texts and nulls are one group.  An empty table gives no rows.
     """
-    named = materialize(name_texts(docs, id_col, text_col, **options), "identities")
+    return _marked(numbered(docs.select(id_col, text_col)), id_col, text_col, **options)
+
+
+def _marked(rows: DataFrame, id_col: str, text_col: str, **options) -> DataFrame:
+    named = materialize(name_texts(rows, id_col, text_col, **options), "identities")
     groups = named.groupBy("n_chars", "name").agg(
         F.max(F.struct("id", "row")).alias("stays"), F.count(F.lit(1)).alias("group_size")
     )
@@ -126,9 +138,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row per distinct text, all columns unchanged."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col("row").alias("__row"))
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
-    return numbered.join(dropped, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = numbered(docs)
+    dropped = _marked(rows, id_col, text_col).where("NOT kept").select(F.col("row").alias("__row"))
+    return rows.join(dropped, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

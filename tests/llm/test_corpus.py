@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from tablegrow.llm import exact_duplicates as exact_module
 from tablegrow.llm import near_duplicates
 from tablegrow.llm.bpe import PieceEncoder, read_tokenizer
 from tablegrow.llm.chat import conversation_digests, escape, format_conversations, unescape
@@ -90,6 +91,22 @@ def test_exact_duplicates_match_plain_grouping(stored, options):
     assert all(r["keep_id"] == max((i for i, t in rows if hashlib.sha256(t.encode()).hexdigest() == r["text_sha256"] and i is not None), default=None) for r in got)
 
 
+def test_texts_stay_when_a_scan_is_split_anew(stored, monkeypatch):
+    conf, store = stored.sparkSession.conf, exact_module.materialize
+
+    def store_and_split_anew(*args):
+        out = store(*args)
+        conf.set("spark.sql.files.minPartitionNum", "1")
+        return out
+
+    monkeypatch.setattr(exact_module, "materialize", store_and_split_anew)
+    try:
+        kept = [r["text"] or "" for r in without_exact_duplicates(stored).collect()]
+    finally:
+        conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(kept) == sorted({r["text"] or "" for r in stored.collect()})
+
+
 def test_near_duplicates_match_all_pairs(stored, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 2)
     rows = {r["doc_id"]: r["text"] or "" for r in stored.where("doc_id IS NOT NULL").collect()}
