@@ -188,9 +188,11 @@ def _region_links(members: DataFrame, rows: DataFrame, words: int, percent: int)
     rest = around.where("size > 2 AND id <> pivot").join(groups.withColumnRenamed("node", "id"), "id", "left")
     rest = rest.withColumn("group", F.coalesce("component", "id"))
     several = rest.groupBy("region").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.sum(F.xxhash64("id") % (1 << 40)).alias("held")
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.bit_xor(F.xxhash64("id")).alias("held"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("held_too"),
     ).where("low < high")
-    once = several.groupBy("held").agg(F.min("region").alias("region"))
+    # Regions of the same documents are divided once; 128 bits tell their sets apart.
+    once = several.groupBy("held", "held_too").agg(F.min("region").alias("region"))
     width = 1 - percent / 100
     open_rest = rest.join(once, "region", "left_semi").join(
         compared.select(F.col("a").alias("id"), F.col("b").alias("pivot"), (1 - F.col("common") / F.col("union")).alias("distance")),
