@@ -1,10 +1,10 @@
 """Main text of web pages, with the repeated parts of their sites removed.
 
 Pages of a host are merged into a style tree: elements of the same kind at the
-same place are one node.  A node whose text hardly varies between the pages has
-little entropy and is furniture of the site; its branch is removed from each
-page.  Elements that say what they are (navigation, footers, forms, comments and
-the like) are removed on any page, and articles never are.
+same place are one node.  What the pages repeat at a node is furniture of the
+site and removed from each page, inside articles too.  Elements that say what
+they are (navigation, footers, forms, comments and the like) are removed on any
+page.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tablegrow.llm.text_arrays import runs
 from tablegrow.llm.url_rules import url_host
 from tablegrow.sources.storage import materialize
 
-#: Nodes seen on fewer pages of a host are kept; so are those with at least this share of the greatest entropy.
+#: Nodes seen on fewer pages of a host are kept; so are nodes and texts with at least this importance, from 0 (on every page) to 1.
 MIN_PAGES = 20
 MIN_IMPORTANCE = 0.3
 
@@ -98,43 +98,57 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
     return out
 
 
-def _in_article(node: str) -> bool:
-    return "/article" in node or "/main" in node
+def _key(*parts: str) -> int:
+    """A 64-bit name for a node, or for a text at a node."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _site_furniture(pages: DataFrame) -> DataFrame:
-    """Nodes of each host whose text hardly varies: ``host``, ``nodes``."""
+def _page_texts(pages: DataFrame) -> DataFrame:
+    """Each page's nodes and the distinct texts at them: ``host``, ``node`` and ``text``, which is null once for the node."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches, "html"):
-            hosts, nodes, contents = [], [], []
+            hosts, nodes, texts = [], [], []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                texts: dict[str, list[str]] = {}
-                for node, kept, text in blocks(page or ""):
-                    if kept and not _in_article(node):
-                        texts.setdefault(node, []).append(text)
-                hosts += [host] * len(texts)
-                nodes += texts
-                contents += [int.from_bytes(blake2b(" ".join(t).encode(), digest_size=8).digest(), "little", signed=True) for t in texts.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(nodes, pa.string()), pa.array(contents, pa.int64())], names=["host", "node", "content"])
-
-    found = pages.select("host", "html").mapInArrow(describe, "host string, node string, content long")
-    uses = found.groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n")
-    entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    nodes = uses.groupBy("host", "node").agg(total.alias("pages"), (entropy / F.log(total)).alias("importance"))
+                found = dict.fromkeys((node, text) for node, kept, text in blocks(page or "") if kept)
+                leaves = [(_key(node), None) for node in dict.fromkeys(node for node, _ in found)]
+                leaves += [(_key(node), _key(node, text)) for node, text in found]
+                hosts += [host] * len(leaves)
+                nodes += [node for node, _ in leaves]
+                texts += [text for _, text in leaves]
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(nodes, pa.int64()), pa.array(texts, pa.int64())], names=["host", "node", "text"])
+
+    return pages.select("host", "html").mapInArrow(describe, "host string, node long, text long")
+
+
+def _site_furniture(pages: DataFrame) -> DataFrame:
+    """What each host repeats: ``host`` and ``removed``, the keys of nodes and of single texts.
+
+    A text on n of a node's m pages has the entropy log n / log m.  A node is
+    furniture if its texts have much of it on average; in other nodes, such as an
+    article's paragraphs, a text is furniture if it is on most pages.
+    """
+    uses = materialize(_page_texts(pages).groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n")), "site-texts")
+    n, is_text = F.col("n"), F.col("text").isNotNull()
+    nodes = uses.groupBy("host", "node").agg(
+        F.max(F.when(~is_text, n)).alias("pages"),
+        (F.sum(F.when(is_text, n * F.log(n))) / F.sum(F.when(is_text, n))).alias("repeated"),
+    ).where(F.col("pages") >= MIN_PAGES)
+    nodes = nodes.withColumn("importance", 1 - F.col("repeated") / F.log("pages"))
+    texts = uses.where(is_text & (n > 1)).join(nodes, ["host", "node"]).where(1 - n / F.col("pages") < MIN_IMPORTANCE)
     return (
-        nodes.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
+        nodes.where(F.col("importance") < MIN_IMPORTANCE).select("host", F.col("node").alias("key"))
+        .union(texts.select("host", "text"))
         .groupBy("host")
-        .agg(F.collect_set("node").alias("nodes"))
+        .agg(F.collect_set("key").alias("removed"))
     )
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The article text of every page: ``id_col``, ``url`` and ``text``.
+    """The main text of every page: ``id_col``, ``url`` and ``text``.
 
     Character references are decoded and white space is one space.  Null or
-    empty pages, and pages without an article, have an empty text; null URLs
+    empty pages, and pages with nothing but furniture, have an empty text; null URLs
     count as one host; repeated rows stay; other columns are not read.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
@@ -144,15 +158,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches, "html"):
             texts = []
-            for page, nodes in zip(batch.column("html").to_pylist(), batch.column("nodes").to_pylist()):
-                removed = tuple(nodes or ())
-                found = [(node, text) for node, kept, text in blocks(page or "") if kept and not any(node == r or node.startswith(r + "/") for r in removed)]
-                article = [text for node, text in found if _in_article(node)]
-                texts.append(" ".join(article or [text for _, text in found]))
+            for page, keys in zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist()):
+                removed = frozenset(keys or ())
+                found = [(node, text) for node, kept, text in blocks(page or "") if kept]
+                texts.append(" ".join(text for node, text in found if not removed or not (_key(node) in removed or _key(node, text) in removed)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.join(furniture, "host", "left").select("id", "url", "html", "nodes").mapInArrow(
+    return rows.join(furniture, "host", "left").select("id", "url", "html", "removed").mapInArrow(
         extract, f"id {kind}, url string, text string"
     ).withColumnRenamed("id", id_col)
 

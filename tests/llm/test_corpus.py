@@ -169,6 +169,20 @@ def test_main_text_leaves_the_furniture_out(spark):
     assert got[10] == "Story number 6"
 
 
+def _main_texts(spark, pages):
+    """Main texts of (URL, HTML) pairs, in their order."""
+    rows = spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_main_text_judges_articles_and_their_surroundings_alike(spark):
+    pages = [
+        f"<article><p>Teaser {k}</p><p>Join our list</p><div class=box>Get the app</div></article><div class=story>Long story {k}</div>"
+        for k in range(30)
+    ]
+    assert _main_texts(spark, [("http://a.test/", p) for p in pages]) == [f"Teaser {k} Long story {k}" for k in range(30)]
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(5)
     rows = []
