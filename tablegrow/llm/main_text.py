@@ -4,7 +4,7 @@ Pages of a host are merged into a style tree: elements of the same kind at the
 same place are one node.  What the pages repeat at a node is furniture of the
 site and removed from each page, inside articles too.  Elements that say what
 they are (navigation, footers, forms, comments and the like) are removed on any
-page.
+page, unless they wrap its main text.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -37,28 +38,72 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold an article's text.
-FURNITURE = frozenset("head nav footer aside form button select dialog menu script style".split())
-_FURNITURE_STYLE = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav\w*|menu|breadcrumbs?|cookies?|consent|notice|gdpr|popup|modal"
-    r"|overlay|newsletter|subscribe|share|sharing|social|comments?|replies|respond|disqus|related|recommended|footer|header|masthead|widget|login|search)(?:$|[-_\s])",
-    re.I,
+#: Elements that never hold a page's main text.
+FURNITURE = frozenset("head nav footer aside button select menu script style".split())
+#: Elements whose classes and ids say nothing about their own text.
+_UNNAMED = frozenset("html body h1 h2 h3 h4 h5 h6".split())
+_WORDS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav\w*|menu|breadcrumbs?|cookies?|consent|notice|gdpr|popup|modal"
+    r"|overlay|newsletter|subscribe|share|sharing|social|comments?|replies|respond|disqus|related|recommended|footer|header|masthead|widget|login|search|form|dialog)(?:$|[-_\s])"
 )
+_FURNITURE_STYLE = re.compile(r"(?:^|[-_\s])" + _WORDS, re.I)
+#: A name that begins with such a word says what the element is; "with-sidebar" only says what is near.
+_FURNITURE_NAME = re.compile(r"(?:^|\s)" + _WORDS, re.I)
+
+
+@dataclass
+class _Part:
+    """An article, or an element named like furniture: its place in the page's text."""
+
+    start: int
+    outer: _Part | None = None
+    certain: bool = False
+    end: int = 0
+    has_article: bool = False
+    removed: bool = False
+
+    def holds_most(self, start: int, end: int) -> bool:
+        return 2 * (min(self.end, end) - max(self.start, start)) > end - start
+
+
+def _judge(named: list[_Part], articles: list[_Part], size: int) -> None:
+    """Remove the named parts, but none with most of the longest article, or of the text if there is no article.
+
+    A part whose name is not certain also stays if it has any article or most of the text.
+    """
+    longest = max(articles, key=lambda part: part.end - part.start, default=None)
+    start, end = (longest.start, longest.end) if longest and longest.end > longest.start else (0, size)
+    for part in named:
+        stays = part.holds_most(start, end) or not part.certain and (part.has_article or part.holds_most(0, size))
+        part.removed = not stays or part.outer is not None and part.outer.removed
 
 
 def blocks(page: str) -> list[tuple[str, bool, str]]:
     """The page's text blocks in order: node in the style tree, whether it may be kept, and text."""
-    out: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", True, False)]
+    out: list[tuple[str, bool, _Part | None, str]] = []
+    # Name, node, whether it may be kept, innermost part named like furniture, whether in an article, parts that end with it.
+    stack: list[tuple[str, str, bool, _Part | None, bool, list[_Part]]] = [("", "", True, None, False, [])]
+    named: list[_Part] = []
+    articles: dict[str, list[_Part]] = {"article": [], "main": []}
     text: list[str] = []
+    size = 0
 
     def close_block() -> None:
+        nonlocal size
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                out.append((stack[-1][1], stack[-1][2], joined))
+                _, path, kept, part, _, _ = stack[-1]
+                out.append((path, kept, part, joined))
+                size += len(joined) if kept else 0
             text.clear()
 
+    def leave(depth: int) -> None:
+        for element in stack[depth:]:
+            for part in element[5]:
+                part.end = size
+        del stack[depth:]
+
     at = 0
     for tag in _TAG.finditer(page):
         if tag.start() > at:
@@ -71,7 +116,7 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
         if name in INLINE and not _FURNITURE_STYLE.search(style):
             if tag[2] and stack[-1][0] == name:
                 close_block()
-                stack.pop()
+                leave(len(stack) - 1)
             elif name == "br":
                 text.append(" ")
             continue
@@ -81,21 +126,35 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
         if tag[2]:
             names = [s[0] for s in stack]
             if name in names[1:]:
-                del stack[len(names) - 1 - names[::-1].index(name) :]
+                leave(len(names) - 1 - names[::-1].index(name))
             continue
         if stack[-1][0] == "p" and name not in INLINE:
-            stack.pop()
+            leave(len(stack) - 1)
         if name in ("li", "td", "th", "tr", "dd", "dt", "option") and stack[-1][0] == name:
-            stack.pop()
-        _, path, kept, article = stack[-1]
-        article = article or name in ("article", "main")
+            leave(len(stack) - 1)
+        _, path, kept, part, article, _ = stack[-1]
+        kept = kept and name not in FURNITURE
+        ends: list[_Part] = []
+        article = article or name in articles
         # An article's own header holds its title.
-        says = style.replace("header", "") if article else f"{style} {name}"
-        kept = kept and name not in FURNITURE and not _FURNITURE_STYLE.search(says)
-        stack.append((name, f"{path}/{name}.{style}" if style else f"{path}/{name}", kept, article))
+        says = f"{style.replace('header', '')} {name if name != 'header' else ''}" if article else f"{style} {name}"
+        if kept and name not in _UNNAMED and _FURNITURE_STYLE.search(says):
+            part = _Part(size, part, bool(_FURNITURE_NAME.search(says)))
+            named.append(part)
+            ends.append(part)
+        if kept and name in articles:
+            articles[name].append(_Part(size))
+            ends.append(articles[name][-1])
+            around = part
+            while around is not None and not around.has_article:
+                around.has_article = True
+                around = around.outer
+        stack.append((name, f"{path}/{name}.{style}" if style else f"{path}/{name}", kept, part, article, ends))
     text.append(page[at:])
     close_block()
-    return out
+    leave(0)
+    _judge(named, articles["article"] or articles["main"], size)
+    return [(path, kept and not (part and part.removed), joined) for path, kept, part, joined in out]
 
 
 def _key(*parts: str) -> int:

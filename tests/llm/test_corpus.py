@@ -15,7 +15,7 @@ from tablegrow.llm.chat import conversation_digests, escape, format_conversation
 from tablegrow.llm.decontamination import find_benchmark_text, without_benchmark_text
 from tablegrow.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from tablegrow.llm.graph import connected_components
-from tablegrow.llm.main_text import extract_main_text
+from tablegrow.llm.main_text import blocks, extract_main_text
 from tablegrow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tablegrow.llm.packing import best_fit, pack_documents
 from tablegrow.llm.quality import score_quality
@@ -183,6 +183,20 @@ def test_main_text_judges_articles_and_their_surroundings_alike(spark):
     assert _main_texts(spark, [("http://a.test/", p) for p in pages]) == [f"Teaser {k} Long story {k}" for k in range(30)]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body class='single no-sidebar'><p>The story</p></body>", "The story"),
+        ("<div class='content with-sidebar'><article>The story</article></div><div class=sidebar>More</div>", "The story"),
+        ("<article><h2 id=related-work>Related work</h2><p>Text</p><h2 id=search-methods>Search</h2></article>", "Related work Text Search"),
+        ("<form id=search><div>The whole story</div><div class=ad>Buy</div></form>", "The whole story"),
+        ("<div class=ad>Buy this and more</div><article>Short</article><div class=comments><article>Me</article> too, and so on</div>", "Short"),
+    ],
+)
+def test_names_do_not_remove_what_wraps_the_main_text(page, text):
+    assert " ".join(block for _, kept, block in blocks(page) if kept) == text
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(5)
     rows = []
