@@ -26,6 +26,8 @@ from tablegrow.sources.storage import materialize
 #: Nodes seen on fewer pages of a host are kept; so are nodes and texts with at least this importance, from 0 (on every page) to 1.
 MIN_PAGES = 20
 MIN_IMPORTANCE = 0.3
+#: A page with a smaller share of text of its own is a changed copy of other pages, and its text stays whole.
+LEAST_OWN = 0.1
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -163,21 +165,29 @@ def _key(*parts: str) -> int:
 
 
 def _page_texts(pages: DataFrame) -> DataFrame:
-    """Each page's nodes and the distinct texts at them: ``host``, ``node`` and ``text``, which is null once for the node."""
+    """Nodes of each host's distinct pages and the distinct texts at them: ``host``, ``page``, ``node`` and ``text``.
+
+    ``text`` is null once for each node of a page.  Pages with the same text are one page.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches, "html"):
-            hosts, nodes, texts = [], [], []
-            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found = dict.fromkeys((node, text) for node, kept, text in blocks(page or "") if kept)
-                leaves = [(_key(node), None) for node in dict.fromkeys(node for node, _ in found)]
-                leaves += [(_key(node), _key(node, text)) for node, text in found]
-                hosts += [host] * len(leaves)
-                nodes += [node for node, _ in leaves]
-                texts += [text for _, text in leaves]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(nodes, pa.int64()), pa.array(texts, pa.int64())], names=["host", "node", "text"])
-
-    return pages.select("host", "html").mapInArrow(describe, "host string, node long, text long")
+            names, nodes, texts = [], [], []
+            for page in batch.column("html").to_pylist():
+                found = [(node, text) for node, kept, text in blocks(page or "") if kept]
+                names.append(_key(*(text for _, text in found)))
+                own = [_key(node) for node in dict.fromkeys(node for node, _ in found)]
+                leaves = dict.fromkeys(found)
+                nodes.append(own + [_key(node) for node, _ in leaves])
+                texts.append([None] * len(own) + [_key(node, text) for node, text in leaves])
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (nodes, texts)]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(names, pa.int64()), *lists], names=["host", "page", "nodes", "texts"])
+
+    described = pages.select("host", "html").mapInArrow(describe, "host string, page long, nodes array<long>, texts array<long>")
+    distinct = described.groupBy("host", "page").agg(F.min(F.struct("nodes", "texts")).alias("at"))
+    return distinct.select("host", "page", F.explode(F.arrays_zip("at.nodes", "at.texts")).alias("at")).select(
+        "host", "page", F.col("at.nodes").alias("node"), F.col("at.texts").alias("text")
+    )
 
 
 def _site_furniture(pages: DataFrame) -> DataFrame:
@@ -207,7 +217,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """The main text of every page: ``id_col``, ``url`` and ``text``.
 
     Character references are decoded and white space is one space.  Null or
-    empty pages, and pages with nothing but furniture, have an empty text; null URLs
+    empty pages, and pages of navigation and the like only, have an empty text; null URLs
     count as one host; repeated rows stay; other columns are not read.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
@@ -220,7 +230,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             for page, keys in zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist()):
                 removed = frozenset(keys or ())
                 found = [(node, text) for node, kept, text in blocks(page or "") if kept]
-                texts.append(" ".join(text for node, text in found if not removed or not (_key(node) in removed or _key(node, text) in removed)))
+                whole = " ".join(text for _, text in found)
+                own = " ".join(text for node, text in found if not (_key(node) in removed or _key(node, text) in removed)) if removed else whole
+                texts.append(own if len(own) >= LEAST_OWN * len(whole) else whole)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()

@@ -197,6 +197,12 @@ def test_names_do_not_remove_what_wraps_the_main_text(page, text):
     assert " ".join(block for _, kept, block in blocks(page) if kept) == text
 
 
+def test_main_text_outlives_copies_of_its_page(spark):
+    stories = ["Story copied"] * 90 + [f"Story {k}" for k in range(25)]
+    pages = [("http://c.test/", f"<div class=note>Call us</div><div class=story>{story}</div>") for story in stories]
+    assert _main_texts(spark, pages) == stories
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(5)
     rows = []
