@@ -2,7 +2,8 @@
 
 Pages of a host are merged into a style tree: elements of the same kind at the
 same place are one node.  What the pages repeat at a node is furniture of the
-site and removed from each page, inside articles too.  Elements that say what
+site and removed from each page, inside articles too; for sites of few pages, so
+is what other sites repeat.  Elements that say what
 they are (navigation, footers, forms, comments and the like) are removed on any
 page, unless they wrap its main text.
 """
@@ -16,18 +17,19 @@ from dataclasses import dataclass
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegrow.llm.text_arrays import runs
 from tablegrow.llm.url_rules import url_host
 from tablegrow.sources.storage import materialize
 
-#: Nodes seen on fewer pages of a host are kept; so are nodes and texts with at least this importance, from 0 (on every page) to 1.
-MIN_PAGES = 20
+#: Nodes and texts with at least this importance, from 0 (on every page) to 1, are kept.
 MIN_IMPORTANCE = 0.3
 #: A page with a smaller share of text of its own is a changed copy of other pages, and its text stays whole.
 LEAST_OWN = 0.1
+#: Texts that a node is taken to have had before any host is read, all of them new.
+POOL_WEIGHT = 2
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -195,19 +197,40 @@ def _site_furniture(pages: DataFrame) -> DataFrame:
 
     A text on n of a node's m pages has the entropy log n / log m.  A node is
     furniture if its texts have much of it on average; in other nodes, such as an
-    article's paragraphs, a text is furniture if it is on most pages.
+    article's paragraphs, a text is furniture if it is on most pages.  The fewer
+    pages of the host have a node, the more counts how new its texts are on all
+    hosts; on a single page only that counts.
     """
-    uses = materialize(_page_texts(pages).groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n")), "site-texts")
     n, is_text = F.col("n"), F.col("text").isNotNull()
+    uses = materialize(
+        _page_texts(pages).groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n"), F.min("page").alias("low"), F.max("page").alias("high")),
+        "site-texts",
+    )
+    # The same page on several hosts is one page.
+    everywhere = uses.groupBy("node", "text").agg(F.sum("n").alias("n"), (F.min("low") == F.max("high")).alias("new"))
+    pooled = everywhere.groupBy("node").agg(
+        F.max(F.when(~is_text, n)).alias("all_pages"),
+        ((F.sum(F.when(is_text & F.col("new"), n).otherwise(0)) + POOL_WEIGHT) / (F.sum(F.when(is_text, n)) + POOL_WEIGHT)).alias("newness"),
+    )
     nodes = uses.groupBy("host", "node").agg(
         F.max(F.when(~is_text, n)).alias("pages"),
         (F.sum(F.when(is_text, n * F.log(n))) / F.sum(F.when(is_text, n))).alias("repeated"),
-    ).where(F.col("pages") >= MIN_PAGES)
-    nodes = nodes.withColumn("importance", 1 - F.col("repeated") / F.log("pages"))
-    texts = uses.where(is_text & (n > 1)).join(nodes, ["host", "node"]).where(1 - n / F.col("pages") < MIN_IMPORTANCE)
+    ).join(pooled.select("node", "newness"), "node")
+    several = F.col("pages") > 1
+
+    def smoothed(importance: Column) -> Column:
+        return F.when(several, (F.col("pages") * importance + F.col("newness")) / (F.col("pages") + 1)).otherwise(F.col("newness"))
+
+    nodes = nodes.withColumn("importance", smoothed(1 - F.col("repeated") / F.log(F.when(several, F.col("pages")))))
+    texts = uses.where(is_text & (n > 1)).join(nodes, ["host", "node"]).where(smoothed(1 - n / F.col("pages")) < MIN_IMPORTANCE)
+    common = everywhere.where(is_text & ~F.col("new")).join(pooled, "node").where(
+        (F.col("all_pages") - n + POOL_WEIGHT) / (F.col("all_pages") + POOL_WEIGHT) < MIN_IMPORTANCE
+    )
+    on_single_pages = uses.where(n == 1).join(common.select("text"), "text").join(nodes.where(~several), ["host", "node"])
     return (
         nodes.where(F.col("importance") < MIN_IMPORTANCE).select("host", F.col("node").alias("key"))
         .union(texts.select("host", "text"))
+        .union(on_single_pages.select("host", "text"))
         .groupBy("host")
         .agg(F.collect_set("key").alias("removed"))
     )

@@ -203,6 +203,12 @@ def test_main_text_outlives_copies_of_its_page(spark):
     assert _main_texts(spark, pages) == stories
 
 
+def test_main_text_leaves_out_what_small_sites_repeat(spark):
+    two = [("http://d.test/", f"<div class=hint>Call us</div><div class=text>Story {k}</div>") for k in range(2)]
+    single = [(f"http://e{k}.test/", f"<div class=legal>All rights reserved</div><div class=text>Tale {k}</div>") for k in range(12)]
+    assert _main_texts(spark, two + single) == ["Story 0", "Story 1", *[f"Tale {k}" for k in range(12)]]
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(5)
     rows = []
