@@ -2,7 +2,8 @@
 
 The field tags every word as toxic or not.  Its training words are labelled from
 labelled documents: a word of a toxic document is toxic if it, or how it begins,
-occurs in many unrelated toxic documents and hardly in clean ones.
+occurs in several unrelated toxic documents and significantly less in clean ones.
+All labelled documents are counted for that; a sample of them trains the field.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegrow.llm.joining import spread_left_join
 from tablegrow.llm.labels import fold, sample, training_labels
 from tablegrow.llm.text_arrays import Words, byte_table, mixed, runs, split_words, utf8_bytes
+from tablegrow.sources.storage import materialize
 
 #: ASCII letters and every character beyond ASCII.
 WORD_BYTES = byte_table([(0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
@@ -27,6 +30,11 @@ SLOTS = 1 << 20
 #: Most toxic documents that the field is trained on; of clean ones it takes up to three times as many.
 MAX_LABELLED = 700
 ROUNDS = 25
+#: Fewest toxic documents with a toxic word, and the least log-likelihood ratio (G) of its uses; chance exceeds it once in 3,000 times.
+MIN_TOXIC = 3
+MIN_RATIO = 13.0
+#: Weight that a toxic word or beginning has before training, so that those outside the sample count too.
+START_WEIGHT = 8.0
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -98,7 +106,8 @@ class ToxicField:
         return both / (1 + both), (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
 
     def train(self, features: np.ndarray, begins: np.ndarray, toxic: np.ndarray) -> None:
-        """Maximise the likelihood of the tags, with adaptive steps and a small weight penalty."""
+        """Maximise the likelihood of the tags, with adaptive steps and a small penalty for leaving the first weights."""
+        start = self.weights.copy()
         tags = toxic.astype(np.int64)
         pairs = (2 * tags[:-1] + tags[1:])[~begins[1:]]
         seen = np.bincount(pairs, minlength=4).reshape(2, 2)
@@ -111,7 +120,7 @@ class ToxicField:
             expected, changes = self.marginals(self.odds(kinds)[kind], begins)
             slope = toxic - expected
             by_kind = np.bincount(kind, weights=slope, minlength=len(kinds))
-            step = np.bincount(flat, weights=np.repeat(by_kind, width), minlength=SLOTS) - 0.01 * self.weights
+            step = np.bincount(flat, weights=np.repeat(by_kind, width), minlength=SLOTS) - 0.01 * (self.weights - start)
             speed += step**2
             self.weights += 0.7 * step / np.sqrt(speed)
             bias_speed += slope.sum() ** 2
@@ -149,59 +158,103 @@ def _begins(words: Words) -> np.ndarray:
     return out
 
 
-def unrelated(words: Words) -> np.ndarray:
-    """Rows of which no two are near copies: the first of every group with like words.
-
-    Copies of a toxic document would make all its words look toxic.
-    """
+def _signatures(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with words, and 12 keys of each; near copies share at least one."""
     filled = np.flatnonzero(words.per_row)
     if not len(filled):
-        return filled
-    first = (np.cumsum(words.per_row) - words.per_row)[filled]
-    hashes, leader = words.hashes(), np.arange(len(filled))
+        return filled, np.zeros((0, 12), np.uint64)
+    first, hashes = (np.cumsum(words.per_row) - words.per_row)[filled], words.hashes()
+    keys = np.zeros((len(filled), 12), np.uint64)
     for turn in range(12):
-        key = np.zeros(len(filled), np.uint64)
         for k in range(8):
-            key = mixed(key + np.minimum.reduceat(mixed(hashes + np.uint64(8 * turn + k + 1)), first))
+            keys[:, turn] = mixed(keys[:, turn] + np.minimum.reduceat(mixed(hashes + np.uint64(8 * turn + k + 1)), first))
+    return filled, keys
+
+
+def unrelated(words: Words) -> np.ndarray:
+    """Rows of which no two are near copies: the first of every group with like words."""
+    filled, keys = _signatures(words)
+    leader = np.arange(len(filled))
+    for key in keys.T:
         _, at, group = np.unique(key, return_index=True, return_inverse=True)
         leader = np.minimum(leader, leader[at][group])
     return filled[leader == np.arange(len(filled))]
 
 
-def toxic_words(words: Words, features: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Tag the words of labelled documents by how many toxic and clean ones they occur in."""
-    toxic_doc = label[words.row] > 0
-    uses = [
-        np.bincount(np.unique(features[of] * len(label) + words.row[of][:, None]) // len(label), minlength=SLOTS)
-        for of in (toxic_doc, ~toxic_doc)
-    ]
-    n_bad, n_good = max(label.sum(), 1), max(len(label) - label.sum(), 1)
-    strong = (uses[0] >= max(3, 0.015 * n_bad)) & (uses[0] / n_bad >= 12 * (uses[1] + 0.3) / n_good)
-    return toxic_doc & strong[features].any(axis=1)
+def _unrelated_documents(labelled: DataFrame) -> DataFrame:
+    """``label`` and distinct feature ``slots`` of labelled texts, one of each group of near copies.
 
+    Copies of a toxic document would make all its words look toxic.
+    """
 
-def train_field(texts: list, label: np.ndarray) -> ToxicField:
-    """Train on a bounded list of labelled texts."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in runs(batches, "text"):
+            words = split_words(batch.column("text"), WORD_BYTES)
+            filled, keys = _signatures(words)
+            features, ends = word_features(words), np.cumsum(words.per_row)
+            slots = [np.unique(features[ends[k] - words.per_row[k] : ends[k]]).astype(np.int32) for k in filled]
+            rows = batch.select(["name", "label"]).take(pa.array(filled))
+            lists = [pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())), pa.array(slots, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*rows.columns, *lists], names=["name", "label", "keys", "slots"])
+
+    named = labelled.select(F.xxhash64("doc_id", "text").alias("name"), "label", "text")
+    rows = materialize(named.mapInArrow(describe, "name long, label double, keys array<long>, slots array<int>"), "labelled-words")
+    keyed = rows.select("name", F.posexplode("keys").alias("turn", "key"))
+    shared = keyed.groupBy("turn", "key").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first < last")
+    copies = spread_left_join(keyed, shared.drop("last"), ["turn", "key"]).where("first < name").select("name").distinct()
+    return rows.join(copies, "name", "left_anti").select("label", "slots")
+
+
+def toxic_slots(labelled: DataFrame) -> np.ndarray:
+    """Slots of toxic words and beginnings, by the toxic and clean documents among all of ``labelled`` that have them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last slot counts the documents.
+        uses = np.zeros((2, SLOTS + 1), np.int64)
+        for batch in batches:
+            for label, slots in zip(batch.column("label").to_pylist(), batch.column("slots")):
+                uses[int(label > 0), slots.values.to_numpy()] += 1
+                uses[int(label > 0), SLOTS] += 1
+        used = np.flatnonzero(uses.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, uses[1, used], uses[0, used])], names=["slot", "toxic", "clean"])
+
+    counted = _unrelated_documents(labelled).mapInArrow(count, "slot long, toxic long, clean long")
+    sums = counted.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    found = sums.where((F.col("toxic") >= MIN_TOXIC) | (F.col("slot") == SLOTS)).toArrow()
+    slot, toxic, clean = (found.column(c).to_numpy() for c in ("slot", "toxic", "clean"))
+    n_bad, n_good = toxic[slot == SLOTS].sum(), clean[slot == SLOTS].sum()
+    if not n_bad or not n_good:
+        return np.zeros(0, np.int64)
+    share = n_bad / (n_bad + n_good)
+    ratio = 2 * (toxic * np.log(toxic / ((toxic + clean) * share)) + clean * np.log(np.maximum(clean, 1) / ((toxic + clean) * (1 - share))))
+    return slot[(slot < SLOTS) & (ratio >= MIN_RATIO) & (toxic / n_bad >= 12 * (clean + 0.3) / n_good)]
+
+
+def train_field(texts: list, label: np.ndarray, slots: np.ndarray) -> ToxicField:
+    """Train on a bounded list of labelled texts, in which words with any of ``slots`` are toxic."""
     model = ToxicField()
     kept = unrelated(split_words(pa.array(texts, pa.string()), WORD_BYTES))
     label = label[kept]
     words = split_words(pa.array([texts[k] for k in kept], pa.string()), WORD_BYTES)
     if 0 < label.sum() < len(label):
+        model.weights[slots] = START_WEIGHT
         features, begins = word_features(words), _begins(words)
-        model.train(features, begins, toxic_words(words, features, label).astype(float))
+        toxic = (label[words.row] > 0) & (model.weights[features] > 0).any(axis=1)
+        model.train(features, begins, toxic.astype(float))
         model.calibrate(model.amounts(words, model.marginals(model.odds(features), begins)[0]), label)
     return model
 
 
 def _trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most: int) -> ToxicField:
-    """Train in one task on a bounded sample of labelled documents."""
-    chosen = sample(labels.where("label = 1"), most).union(sample(labels.where("label = 0"), 3 * most))
+    """Find toxic words in all labelled documents, then train in one task on a bounded sample of them."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    slots = toxic_slots(texts.join(labels.select("doc_id", F.col("label").cast("double")), "doc_id"))
+    chosen = sample(labels.where("label = 1"), most).union(sample(labels.where("label = 0"), 3 * most))
     labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("double"))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((text or "", label) for batch in batches for text, label in zip(*(c.to_pylist() for c in batch.columns)))
-        model = train_field([text for text, _ in rows], np.array([label for _, label in rows], float))
+        model = train_field([text for text, _ in rows], np.array([label for _, label in rows], float), slots)
         model.weights = model.weights.astype(np.float32)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
@@ -231,8 +284,8 @@ def score_toxicity(
     """Toxicity of each text, learned from ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     Columns ``id_col``, ``score`` (0 to 1) and ``spans`` (toxic words as character
-    offsets), one row per row of ``docs``.  Only the text enters a score.  At most
-    ``most`` toxic and three times as many clean documents are used for training.  Null and empty texts
+    offsets), one row per row of ``docs``.  Only the text enters a score.  Toxic words are found in
+    all labelled documents; at most ``most`` toxic and three times as many clean ones train the field.  Null and empty texts
     have no toxic words.  With one label only, the field stays untrained and
     finds next to nothing.
     """

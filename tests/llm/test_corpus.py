@@ -225,6 +225,19 @@ def test_toxic_words_are_learned_and_located(spark):
     assert {text[s["start"] : s["end"]] for s in got[200]["spans"]} == {"zorgle"}
 
 
+def test_toxic_words_of_a_small_topic_are_learned(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(2400):
+        words = rng.choices([f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in ("na", "lo", "ri", "te")] + ["the"] * 9, k=40)
+        if k % 4 == 0:
+            words[5:8] = ["zorgle" if k % 240 else "quibbex"] * 3
+        rows.append((k, " ".join(words)))
+    known = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(2400) if k % 480], "doc_id long, label int")
+    scored = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert {r["doc_id"] for r in scored if r["score"] >= 0.7} == set(range(0, 2400, 4))
+
+
 def test_quality_separates_junk(spark):
     rng = random.Random(6)
     rows = [(k, " ".join(rng.choices(WORDS, k=50)) if k % 2 else "!!! " * rng.randint(20, 60)) for k in range(200)] + [(900, None), (901, "")]
