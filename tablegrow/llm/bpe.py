@@ -20,13 +20,18 @@ _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def tokenizer_path(path: str | None, name: str) -> str:
+    """``path``, or by default ``name`` in the folder TOKENIZER_DIR."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer file's content; ``path`` defaults to ``name`` in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+    with open(tokenizer_path(path, name), encoding="utf-8") as f:
         return f.read()
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable characters that stand for bytes in byte-level vocabularies."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -57,7 +62,7 @@ class PieceEncoder:
         )
         self.fast = None
         if self.cuttable and ranks == sorted(ranks) and not model.get("ignore_merges"):
-            symbols = _byte_symbols()
+            symbols = byte_symbols()
             own = {bytes(symbols[c] for c in token): i for token, i in vocab.items() if all(c in symbols for c in token)}
             self.fast = tiktoken.Encoding("pieces", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=own, special_tokens={})
         self.ids: dict[str, bytes] = {}

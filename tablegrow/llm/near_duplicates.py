@@ -23,23 +23,19 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegrow.llm.graph import connected_components
 from tablegrow.llm.joining import spread_left_join
-from tablegrow.llm.text_arrays import byte_table, mixed, runs, split_words, word_sets
+from tablegrow.llm.set_links import WORD_BYTES, compared_pairs, links_in_blocks, shingle_sets
+from tablegrow.llm.text_arrays import mixed, runs, split_words, word_sets
 from tablegrow.sources.storage import materialize
 
-#: Everything but ASCII white space.
-WORD_BYTES = byte_table([(0x20, 0x20), (0x09, 0x0D)])
 #: Orders intersected per region, and the chance that a pair exactly at the threshold shares no region.
 ORDERS = 5
 MISS = 1e-11
-#: Documents of one ring are compared in pairs of blocks of about this size.
-BLOCK = 256
 
 
 def region_count(percent: int) -> int:
@@ -78,65 +74,6 @@ def _described(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(describe, "id long, n_shingles long, set_key binary, regions array<long>")
 
 
-def _shingles(rows: DataFrame, words: int) -> DataFrame:
-    """The shingle set of each row as packed 64-bit numbers."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in runs(batches, "text"):
-            own = word_sets(split_words(batch.column("text"), WORD_BYTES), words)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s.tobytes() for s in own], pa.binary())], names=["id", "shingles"])
-
-    return rows.mapInArrow(sets, "id long, shingles binary")
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Common shingles and union size of each pair of documents ``a``, ``b``."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            common, union = [], []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common.append(int((both[1:] == both[:-1]).sum()))
-                union.append(len(both) - common[-1])
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(union, pa.int64())], names=["a", "b", "common", "union"])
-
-    full = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return full.mapInArrow(compare, "a long, b long, common long, union long")
-
-
-def _block_links(percent: int):
-    """Compare the documents of one block; returns links that join documents not yet in one group."""
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("id")
-        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
-        ids, groups, sizes = block["id"].to_numpy(), block["group"].to_numpy().copy(), np.array([len(s) for s in sets])
-        values, inverse, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        shared = uses[inverse] > 1
-        column = (np.cumsum(uses > 1) - 1)[inverse[shared]]
-        owner, common = owner[shared], np.zeros((len(sets), len(sets)), np.float32)
-        by = np.argsort(column, kind="stable")
-        owner, column = owner[by], column[by]
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
-            a, b = np.searchsorted(column, [low, low + 8192])
-            holds = np.zeros((len(sets), 8192), np.float32)
-            holds[owner[a:b], column[a:b] - low] = 1
-            common += holds @ holds.T
-        union = sizes[:, None] + sizes[None, :] - common
-        links = []
-        for i, j in zip(*np.nonzero(np.triu(100 * common >= percent * union, 1))):
-            if groups[i] != groups[j]:
-                links.append((ids[i], ids[j]))
-                groups[groups == groups[j]] = groups[i]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    return compare
-
-
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -178,9 +115,9 @@ def _region_links(members: DataFrame, rows: DataFrame, words: int, percent: int)
     pivots = weighted.withColumn("place", F.row_number().over(first)).where("place = 1").select("region", F.col("id").alias("pivot"))
     around = materialize(members.join(pivots, "region").select("region", "size", "id", "pivot"), "pivots")
     texts = rows.join(central.select("id"), "id", "left_semi")
-    sets = materialize(_shingles(texts, words), "sets")
+    sets = materialize(shingle_sets(texts, words), "sets")
     pairs = around.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    compared = materialize(_compared(pairs, sets), "compared")
+    compared = materialize(compared_pairs(pairs, sets), "compared")
     near = compared.where(f"100 * common >= {percent} * union").select("a", "b")
     groups = materialize(connected_components(near), "groups")
 
@@ -200,24 +137,7 @@ def _region_links(members: DataFrame, rows: DataFrame, words: int, percent: int)
     )
     ring = F.floor(F.col("distance") / (width + 1e-9))
     ringed = materialize(open_rest.select("region", "id", "group", F.explode(F.array(ring, ring + 1)).alias("ring")), "rings")
-    # Documents of a ring's largest group are linked already: they are compared with the others only.
-    sizes = ringed.groupBy("region", "ring", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("region", "ring").agg(
-        F.max_by("group", F.struct("n", "group")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("all")
-    ).where("all > most")
-    in_largest, parts = F.col("group") == F.col("largest"), lambda n: F.ceil(n / BLOCK).cast("int")
-    dealt = ringed.join(sizes, ["region", "ring"]).withColumns(
-        {"linked": parts(F.col("most")), "others": parts(F.col("all") - F.col("most"))}
-    ).withColumn("part", F.pmod(F.xxhash64("id"), F.when(in_largest, F.col("linked")).otherwise(F.col("others"))).cast("int"))
-    pair = lambda p, q: F.struct(p.alias("p"), q.alias("q"))
-    upto = lambda name: F.sequence(F.lit(0), F.col(name) - 1)
-    part = F.col("part")
-    with_linked = F.transform(upto("linked"), lambda q: pair(part, -1 - q))
-    with_others = F.filter(F.transform(upto("others"), lambda r: pair(F.least(r, part), F.greatest(r, part))), lambda b: b["p"] < b["q"])
-    own = F.when(in_largest, F.transform(upto("others"), lambda r: pair(r, -1 - part))).otherwise(F.concat(with_linked, with_others))
-    blocks = dealt.withColumn("block", F.explode(own)).join(sets, "id")
-    found = blocks.select("region", "ring", "block", "id", "group", "shingles").groupBy("region", "ring", "block").applyInPandas(
-        _block_links(percent), "a long, b long"
-    )
+    found = links_in_blocks(ringed, ["region", "ring"], sets, percent)
     return materialize(near.union(found), "near-links")
 
 
