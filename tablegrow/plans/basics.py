@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from tablegrow.functions.keys import format_key
 from tablegrow.functions.sql import register_sql_functions
 from tablegrow.functions.text import join_list, quote_wrap
-from tablegrow.operators.cloning import amplify, amplify_by_factor, clone_rows
+from tablegrow.operators.cloning import amplify, amplify_by_factor
 from tablegrow.operators.columns import KeySpec, carry_columns, rekey, reset_columns
 from tablegrow.operators.cube import group_cube
 from tablegrow.operators.ordering import first_rows, limit_rows, number_rows, sort_rows, top_k
-from tablegrow.sources.sinks import append_rows
 from tablegrow.sources.tables import read_table, table_path, table_scan
 
 # Key base and width of the standard contract clone: new keys 20000137, 20000138, ...
@@ -210,30 +209,6 @@ def quoted_part_brand_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-LOWEST_ORDERS_CLONED_SQL = f"""
-SELECT concat(' ', lpad(CAST(20000136 + rn AS VARCHAR), 11, '0')) AS o_orderkey, {ORDER_COLUMNS}
-FROM (SELECT *, row_number() OVER (ORDER BY o_orderkey NULLS LAST) AS rn FROM orders)
-WHERE rn <= 2
-"""
-
-
-def lowest_orders_cloned(
-    spark: SparkSession, tables_dir: str, n: int = 2, target: str | None = None
-) -> DataFrame:
-    """Clone the n lowest-keyed orders under keys 20000136 + j, width 11.
-
-    Returns only the new rows; with ``target`` they are also appended to that
-    table by column name.
-    """
-    orders = _table(spark, tables_dir, "orders")
-    new = clone_rows(
-        orders, n, ["o_orderkey"], {"o_orderkey": KeySpec(CLONE_KEY_BASE, CLONE_KEY_WIDTH)}
-    )
-    if target is not None:
-        append_rows(new, target)
-    return new
-
-
 ORDERS_AMPLIFIED_SQL = f"""
 WITH s AS (SELECT *, row_number() OVER (ORDER BY o_orderkey NULLS LAST) AS rn FROM orders),
      m AS (SELECT count(*) AS m FROM orders)
