@@ -3,7 +3,8 @@
 The field tags every word as toxic or not.  Its training words are labelled from
 labelled documents: a word of a toxic document is toxic if it, or how it begins,
 occurs in several unrelated toxic documents and significantly less in clean ones.
-All labelled documents are counted for that; a sample of them trains the field.
+Up to ``MAX_COUNTED`` labelled documents of each kind are counted for that; a smaller
+sample of them trains the field.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ BEGINNINGS = (4, 6, 8)
 SLOTS = 1 << 20
 #: Most toxic documents that the field is trained on; of clean ones it takes up to three times as many.
 MAX_LABELLED = 700
+#: Most bytes of text that the field is trained on, which bounds the training task's memory.
+MAX_BYTES = 40_000_000
+#: Most documents of each label in which words are counted.
+MAX_COUNTED = 100_000
 ROUNDS = 25
 #: Fewest toxic documents with a toxic word, and the least log-likelihood ratio (G) of its uses; chance exceeds it once in 3,000 times.
 MIN_TOXIC = 3
@@ -181,48 +186,69 @@ def unrelated(words: Words) -> np.ndarray:
     return filled[leader == np.arange(len(filled))]
 
 
-def _unrelated_documents(labelled: DataFrame) -> DataFrame:
-    """``label`` and distinct feature ``slots`` of labelled texts, one of each group of near copies.
+def _copied_documents(labelled: DataFrame) -> DataFrame:
+    """``name`` of the labelled documents of which a near copy comes first.
 
-    Copies of a toxic document would make all its words look toxic.
+    Copies of a toxic document would make all its words look toxic.  Only twelve
+    numbers of each document are dealt out to find them.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches, "text"):
-            words = split_words(batch.column("text"), WORD_BYTES)
-            filled, keys = _signatures(words)
-            features, ends = word_features(words), np.cumsum(words.per_row)
-            slots = [np.unique(features[ends[k] - words.per_row[k] : ends[k]]).astype(np.int32) for k in filled]
-            rows = batch.select(["name", "label"]).take(pa.array(filled))
-            lists = [pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())), pa.array(slots, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*rows.columns, *lists], names=["name", "label", "keys", "slots"])
-
-    named = labelled.select(F.xxhash64("doc_id", "text").alias("name"), "label", "text")
-    rows = materialize(named.mapInArrow(describe, "name long, label double, keys array<long>, slots array<int>"), "labelled-words")
+            filled, keys = _signatures(split_words(batch.column("text"), WORD_BYTES))
+            columns = [batch.column("name").take(pa.array(filled)), pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["name", "keys"])
+
+    rows = materialize(labelled.select("name", "text").mapInArrow(describe, "name long, keys array<long>"), "signatures")
     keyed = rows.select("name", F.posexplode("keys").alias("turn", "key"))
     shared = keyed.groupBy("turn", "key").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first < last")
-    copies = spread_left_join(keyed, shared.drop("last"), ["turn", "key"]).where("first < name").select("name").distinct()
-    return rows.join(copies, "name", "left_anti").select("label", "slots")
+    return spread_left_join(keyed, shared.drop("last"), ["turn", "key"]).where("first < name").select("name").distinct()
+
 
+def _slot_uses(texts: DataFrame, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Slots, and how many of ``texts`` have each: those in ``slots``, or all that ``MIN_TOXIC`` texts have.
 
-def toxic_slots(labelled: DataFrame) -> np.ndarray:
-    """Slots of toxic words and beginnings, by the toxic and clean documents among all of ``labelled`` that have them."""
+    The last slot counts the texts with words.
+    """
+    spark = texts.sparkSession
+    wanted = None if slots is None else spark.sparkContext.broadcast(slots)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last slot counts the documents.
-        uses = np.zeros((2, SLOTS + 1), np.int64)
-        for batch in batches:
-            for label, slots in zip(batch.column("label").to_pylist(), batch.column("slots")):
-                uses[int(label > 0), slots.values.to_numpy()] += 1
-                uses[int(label > 0), SLOTS] += 1
-        used = np.flatnonzero(uses.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, uses[1, used], uses[0, used])], names=["slot", "toxic", "clean"])
-
-    counted = _unrelated_documents(labelled).mapInArrow(count, "slot long, toxic long, clean long")
-    sums = counted.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    found = sums.where((F.col("toxic") >= MIN_TOXIC) | (F.col("slot") == SLOTS)).toArrow()
-    slot, toxic, clean = (found.column(c).to_numpy() for c in ("slot", "toxic", "clean"))
-    n_bad, n_good = toxic[slot == SLOTS].sum(), clean[slot == SLOTS].sum()
+        uses = np.zeros(SLOTS + 1, np.int64)
+        for batch in runs(batches, "text"):
+            words = split_words(batch.column("text"), WORD_BYTES)
+            key = np.sort((words.row[:, None] * SLOTS + word_features(words)).ravel())
+            own = key[np.append(True, key[1:] != key[:-1])] if len(key) else key
+            uses[:SLOTS] += np.bincount(own % SLOTS, minlength=SLOTS)
+            uses[SLOTS] += (words.per_row > 0).sum()
+        used = np.flatnonzero(uses) if wanted is None else wanted.value
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(uses[used])], names=["slot", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = sums.where((F.col("n") >= MIN_TOXIC) | (F.col("slot") == SLOTS)).toArrow() if slots is None else sums.toArrow()
+    return found.column("slot").to_numpy(), found.column("n").to_numpy()
+
+
+def toxic_slots(texts: DataFrame, labels: DataFrame, most: int = MAX_COUNTED) -> np.ndarray:
+    """Slots of toxic words and beginnings, by how many labelled toxic and clean documents have them.
+
+    At most ``most`` documents of each label are counted.  Their ids go to every task,
+    so no text is dealt out.
+    """
+    name = F.xxhash64("doc_id", "text").alias("name")
+    chosen = sample(labels.where("label = 1"), most).union(sample(labels.where("label = 0"), most))
+    labelled = texts.join(F.broadcast(chosen), "doc_id").select(name, "label", "text")
+    copies = materialize(_copied_documents(labelled), "copies")
+    # No more names than documents chosen.
+    single = labelled.join(F.broadcast(copies), "name", "left_anti")
+    slot, toxic = _slot_uses(single.where("label = 1"))
+    if SLOTS not in slot:
+        return np.zeros(0, np.int64)
+    slot, toxic = slot[np.argsort(slot)], toxic[np.argsort(slot)]
+    held, uses = _slot_uses(single.where("label = 0"), slot)
+    clean = np.zeros(len(slot), np.int64)
+    clean[np.searchsorted(slot, held)] = uses
+    n_bad, n_good = toxic[-1], clean[-1]
     if not n_bad or not n_good:
         return np.zeros(0, np.int64)
     share = n_bad / (n_bad + n_good)
@@ -246,11 +272,19 @@ def train_field(texts: list, label: np.ndarray, slots: np.ndarray) -> ToxicField
 
 
 def _trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, most: int) -> ToxicField:
-    """Find toxic words in all labelled documents, then train in one task on a bounded sample of them."""
+    """Find toxic words in many labelled documents, then train in one task on a smaller sample of them."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    slots = toxic_slots(texts.join(labels.select("doc_id", F.col("label").cast("double")), "doc_id"))
+    slots = toxic_slots(texts, labels)
     chosen = sample(labels.where("label = 1"), most).union(sample(labels.where("label = 0"), 3 * most))
-    labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("double"))
+    sizes = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    left, fitting = MAX_BYTES, []
+    # No more rows than the sample has.
+    for doc_id, size in sizes.orderBy(F.xxhash64("doc_id"), "doc_id", "size").collect():
+        if size <= left:
+            left -= size
+            fitting.append((doc_id,))
+    held = docs.sparkSession.createDataFrame(fitting, sizes.select("doc_id").schema).distinct()
+    labelled = texts.join(F.broadcast(chosen.join(held, "doc_id")), "doc_id").select("text", F.col("label").cast("double"))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((text or "", label) for batch in batches for text, label in zip(*(c.to_pylist() for c in batch.columns)))
@@ -285,7 +319,8 @@ def score_toxicity(
 
     Columns ``id_col``, ``score`` (0 to 1) and ``spans`` (toxic words as character
     offsets), one row per row of ``docs``.  Only the text enters a score.  Toxic words are found in
-    all labelled documents; at most ``most`` toxic and three times as many clean ones train the field.  Null and empty texts
+    up to ``MAX_COUNTED`` labelled documents of each kind; at most ``most`` toxic and three times as many
+    clean ones, with up to ``MAX_BYTES`` bytes in all, train the field.  Null and empty texts
     have no toxic words.  With one label only, the field stays untrained and
     finds next to nothing.
     """
