@@ -15,6 +15,9 @@ from array import array
 #: Distinct pieces remembered per process; the memory is emptied when full, which changes no result.
 MAX_PIECES = 600_000
 
+#: White space of this length goes to the tokenizers library; the faster encoder's pattern matcher runs out of stack on a million of it.
+LONG_SPACE = 10_000
+_LONG_SPACE = re.compile(r"\s{%d}" % LONG_SPACE)
 _SPACE_RUN = re.compile(r"\s | \s")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,7 +72,8 @@ class PieceEncoder:
         self.counts: dict[str, int] = {}
 
     def _encode(self, piece: str) -> list[int]:
-        if self.fast is None or any(s in piece for s in self.special):
+        hard = len(piece) >= LONG_SPACE and _LONG_SPACE.search(piece)
+        if self.fast is None or hard or any(s in piece for s in self.special):
             return self.library.encode(piece, add_special_tokens=False).ids
         return self.fast.encode_ordinary(piece)
 

@@ -21,12 +21,12 @@ from tablegrow.llm.text_arrays import runs
 
 #: Written forms of the reserved ids: before the role, between role and text, after the text.
 CONTROLS = ("### ", ": ", " </turn>\n")
-_ESCAPED = re.compile(r"\\|###|: |</turn>")
+_ESCAPED = re.compile(r"\\|#|(?<=:) |</turn>")
 _UNESCAPED = re.compile(r"\\(.)", re.S)
 
 
 def escape(text: str) -> str:
-    """Put a backslash before every control string and backslash."""
+    """Put a backslash before every backslash and into every control string, so that none is left."""
     return _ESCAPED.sub(lambda m: "\\" + m[0], text)
 
 
