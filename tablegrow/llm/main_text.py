@@ -26,8 +26,8 @@ from tablegrow.sources.storage import materialize
 
 #: Nodes and texts with at least this importance, from 0 (on every page) to 1, are kept.
 MIN_IMPORTANCE = 0.3
-#: A page with a smaller share of text of its own is a changed copy of other pages, and its text stays whole.
-LEAST_OWN = 0.1
+#: Pages that agree in every text of at least this share of a page are copies, which count once.
+LEAST_TEXT = 0.05
 #: Texts that a node is taken to have had before any host is read, all of them new.
 POOL_WEIGHT = 2
 
@@ -177,7 +177,8 @@ def _page_texts(pages: DataFrame) -> DataFrame:
             names, nodes, texts = [], [], []
             for page in batch.column("html").to_pylist():
                 found = [(node, text) for node, kept, text in blocks(page or "") if kept]
-                names.append(_key(*(text for _, text in found)))
+                size = sum(len(text) for _, text in found)
+                names.append(_key(*(text for _, text in found if len(text) >= LEAST_TEXT * size)))
                 own = [_key(node) for node in dict.fromkeys(node for node, _ in found)]
                 leaves = dict.fromkeys(found)
                 nodes.append(own + [_key(node) for node, _ in leaves])
@@ -253,9 +254,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             for page, keys in zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist()):
                 removed = frozenset(keys or ())
                 found = [(node, text) for node, kept, text in blocks(page or "") if kept]
-                whole = " ".join(text for _, text in found)
-                own = " ".join(text for node, text in found if not (_key(node) in removed or _key(node, text) in removed)) if removed else whole
-                texts.append(own if len(own) >= LEAST_OWN * len(whole) else whole)
+                texts.append(" ".join(text for node, text in found if not (_key(node) in removed or _key(node, text) in removed)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()

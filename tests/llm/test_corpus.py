@@ -203,6 +203,20 @@ def test_main_text_outlives_copies_of_its_page(spark):
     assert _main_texts(spark, pages) == stories
 
 
+def test_a_long_repeated_notice_goes_and_a_short_story_stays(spark):
+    notice = "We ask all readers to look at our terms. " * 16
+    pages = [("http://a.test/", f"<article><p>{notice}</p><p>Story number {k} is short but its own text.</p></article>") for k in range(30)]
+    assert _main_texts(spark, pages) == [f"Story number {k} is short but its own text." for k in range(30)]
+
+
+def test_copies_that_differ_in_a_counter_count_once(spark):
+    story = "A story that was fetched again and again. " * 5
+    copies = [f"<article><p>{story}</p><p>Visit {k}</p></article>" for k in range(20)]
+    others = [f"<article><p>Another story {k} with words of its own. Day {k}.</p><p>Visit {k}</p></article>" for k in range(6)]
+    texts = _main_texts(spark, [("http://a.test/", p) for p in copies + others])
+    assert all(story.strip() in text for text in texts[:20]) and all(f"Another story {k}" in text for k, text in enumerate(texts[20:]))
+
+
 def test_main_text_leaves_out_what_small_sites_repeat(spark):
     two = [("http://d.test/", f"<div class=hint>Call us</div><div class=text>Story {k}</div>") for k in range(2)]
     single = [(f"http://e{k}.test/", f"<div class=legal>All rights reserved</div><div class=text>Tale {k}</div>") for k in range(12)]
