@@ -21,7 +21,7 @@ from tablegrow.llm.packing import best_fit, pack_documents
 from tablegrow.llm.quality import score_quality
 from tablegrow.llm.token_counts import count_tokens
 from tablegrow.llm.toxicity import score_toxicity, without_toxic_documents
-from tablegrow.llm.url_rules import LABELLED_URLS, PAGE_RULES, judge_urls
+from tablegrow.llm.url_rules import labelled_urls, PAGE_RULES, judge_urls
 
 SCHEMA = "doc_id long, text string, `row` string, name string"
 WORDS = [f"w{k}" for k in range(60)]
@@ -152,11 +152,28 @@ def test_chat_reads_back_and_trains_on_assistants_only(spark):
 def test_url_rules_and_model(spark):
     urls = ["http://A.Example.com/en/1", "https://www.example.com/en/1", "x", None, "http://notnet/es/", "http://a.net/fr/?q", "https://casino-bonus.org/en/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = [tuple(r) for r in judge_urls(pages, spark.createDataFrame(LABELLED_URLS, "url string, label int"), PAGE_RULES).orderBy("page_id").select("host", "rule", "verdict").collect()]
+    got = [tuple(r) for r in judge_urls(pages, spark.createDataFrame(labelled_urls(), "url string, label int"), PAGE_RULES).orderBy("page_id").select("host", "rule", "verdict").collect()]
     assert got[:2] == [("a.example.com", "example.com/en/", "block"), ("www.example.com", "www.example.com/en/", "allow")]
     assert [g[1] for g in got[2:]] == [None, None, None, "net/fr/", None] and got[-1][2] == "block"
 
 
+def test_url_model_judges_names_it_has_not_seen(spark):
+    # Made-up host names; none is among the labelled ones.
+    bad = ["casino-royal", "win-casino", "sports-bets", "adult-zone", "cheap-pills", "pills4you", "spam-network", "ads-network", "ad-tracking",
+           "hot-cams", "loans-now", "warez-land", "slots-king", "poker-stars", "porn-hub1", "torrent-bay"]
+    good = ["ththon", "tiontion", "herald", "old-books", "river-walk", "kindergarten", "berlin-zeitung", "bread", "quilting", "chess", "therin",
+            "opera-house", "mountain-bikes", "la-cocina", "violin", "stamps", "weather-now", "haven", "geology", "county-fair"]
+    urls = [(name in bad, f"http://{before}{name}.example.org/en/77") for name in bad + good for before in ("", "www.", "m.")]
+    assert not {u for _, u in urls} & {u for u, _ in labelled_urls()}
+    pages = spark.createDataFrame([(k, u) for k, (_, u) in enumerate(urls)], "page_id long, url string")
+    labelled = spark.createDataFrame(labelled_urls(), "url string, label int")
+    blocked = [r["verdict"] == "block" for r in judge_urls(pages, labelled, {}).orderBy("page_id").collect()]
+    found = [b for b, (is_bad, _) in zip(blocked, urls) if is_bad]
+    wrong = [u for b, (is_bad, u) in zip(blocked, urls) if b and not is_bad]
+    assert sum(found) >= 0.9 * len(found) and len(wrong) <= 0.02 * (len(urls) - len(found)), (sum(found), len(found), wrong)
+    assert {r["verdict"] for r in judge_urls(pages, labelled.limit(0), {}).collect()} == {"allow"}
+
+
 def test_main_text_leaves_the_furniture_out(spark):
     page = (
         "<title>t</title><nav><a href=x>menu</a></nav><div class='cookie-notice'>ok?</div><article><header class='post-header'><h1>Head</h1></header>"
