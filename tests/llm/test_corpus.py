@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tablegrow.llm import exact_duplicates as exact_module
-from tablegrow.llm import near_duplicates
+from tablegrow.llm import set_links
 from tablegrow.llm.bpe import PieceEncoder, read_tokenizer
 from tablegrow.llm.chat import conversation_digests, escape, format_conversations, unescape
 from tablegrow.llm.decontamination import find_benchmark_text, without_benchmark_text
@@ -21,7 +21,7 @@ from tablegrow.llm.packing import best_fit, pack_documents
 from tablegrow.llm.quality import score_quality
 from tablegrow.llm.token_counts import count_tokens
 from tablegrow.llm.toxicity import score_toxicity, without_toxic_documents
-from tablegrow.llm.url_rules import labelled_urls, PAGE_RULES, judge_urls
+from tablegrow.llm.url_rules import PAGE_RULES, judge_urls, labelled_urls
 
 SCHEMA = "doc_id long, text string, `row` string, name string"
 WORDS = [f"w{k}" for k in range(60)]
@@ -60,6 +60,13 @@ def test_pieces_give_the_library_s_tokens():
         assert np.frombuffer(encode.packed(text), "<u4").tolist() == ids and encode.count(text) == len(ids)
 
 
+def test_very_long_white_space_gives_the_library_s_tokens():
+    encode = PieceEncoder(read_tokenizer())
+    for text in ("a" + " " * 1_500_000 + "b", "\n" * 1_500_000):
+        ids = encode.library.encode(text, add_special_tokens=False).ids
+        assert encode.packed(text) == np.array(ids, "<u4").tobytes() and encode.count(text) == len(ids)
+
+
 def test_counts_and_packing_keep_every_token(docs):
     encode = PieceEncoder(read_tokenizer()).library
     want = sorted(len(encode.encode(t or "", add_special_tokens=False).ids) for t in [r["text"] for r in docs.collect()])
@@ -108,7 +115,7 @@ def test_texts_stay_when_a_scan_is_split_anew(stored, monkeypatch):
 
 
 def test_near_duplicates_match_all_pairs(stored, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    monkeypatch.setattr(set_links, "BLOCK", 2)
     rows = {r["doc_id"]: r["text"] or "" for r in stored.where("doc_id IS NOT NULL").collect()}
     sets = {}
     for i, text in rows.items():
