@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablegrow.functions.keys import key_fits_width, key_text
 from tablegrow.operators.cloning import amplify
 from tablegrow.operators.columns import KeySpec, derive_bases, resolve_columns
-from tablegrow.operators.ordering import source_order
+from tablegrow.operators.ordering import source_order, top_k
 from tablegrow.plans.dictionary import DefaultsLookup
 from tablegrow.plans.requests import STORED_OWNER, STORED_TABLE, checked_request_rows
 from tablegrow.sources.sinks import (
@@ -112,6 +114,42 @@ class KeyMaxima:
                 del self._max[c]
 
 
+class FirstRows:
+    """Rows that the next requests copy: the first ``most`` rows of the table and all rows added since.
+
+    The table is read once per order, the first time a request needs it; later requests
+    read only those first rows and the files that the run has added.  A table of at most
+    ``most`` rows is read as it is.
+    """
+
+    def __init__(self, most: int):
+        self._most = most
+        self._first: dict[str, DataFrame | None] = {}
+        self._added: dict[str, list[str]] = {}
+
+    def rows(self, current: DataFrame, order: list[str], n: int) -> DataFrame:
+        """Rows of ``current`` among which are its first ``n`` in ``order``, or all if it has no more."""
+        if n > self._most:
+            return current
+        by = order[0]
+        if by not in self._first:
+            self._first[by] = top_k(current, order, self._most) if current.count() > self._most else None
+            self._added[by] = []
+        first, added = self._first[by], self._added[by]
+        if first is None:
+            return current
+        return first.unionByName(current.sparkSession.read.schema(current.schema).parquet(*added)) if added else first
+
+    def appended(self, files: list[str]) -> None:
+        for added in self._added.values():
+            added.extend(files)
+
+    def forget(self) -> None:
+        """Read the table again when next asked."""
+        self._first.clear()
+        self._added.clear()
+
+
 def apply_request(
     spark: SparkSession,
     table: str,
@@ -123,6 +161,7 @@ def apply_request(
     committed: dict | None = None,
     maxima: KeyMaxima | None = None,
     defaults_lookup: DefaultsLookup | None = None,
+    first_rows: FirstRows | None = None,
 ) -> tuple[LogEntry, DataFrame | None]:
     """Apply one accepted request to ``table``; return its log entry and its new rows.
 
@@ -135,6 +174,7 @@ def apply_request(
     if committed is None:
         committed = committed_runs(spark, table, run_id)
     maxima = maxima or KeyMaxima()
+    first_rows = first_rows or FirstRows(0)
     lookup = defaults_lookup or DefaultsLookup.for_requests(dictionary, [request])
     done = committed.get(run_id)
     if done is None and unfinished_run(spark, table, run_id) is not None:
@@ -142,6 +182,7 @@ def apply_request(
         finish_run(spark, table, run_id)
         done = committed_runs(spark, table, run_id)[run_id]
         maxima.forget()
+        first_rows.forget()
     current = read_table(spark, table)
     if done is not None:
         entry = LogEntry(**{k: done.get(k) for k in LogEntry.__dataclass_fields__})
@@ -164,19 +205,20 @@ def apply_request(
         entry = LogEntry(rid, "accepted", None, 0, base)
         record_run(spark, table, run_id, asdict(entry))
         return entry, None
+    if width is not None and not all(isinstance(current.schema[c].dataType, StringType) for c in keys):
+        # A key of fixed width is a text, which only a text column can hold.
+        entry = LogEntry(rid, "rejected", "key_type")
+        record_run(spark, table, run_id, asdict(entry))
+        return entry, None
     defaults = lookup.values(current, request["t_owner"], request["t_table"], resets, started)
     specs = {c: KeySpec(bases[c], width) for c in keys}
     order = source_order(current, order_first or keys[0])
     entry = LogEntry(rid, "accepted", None, n, base, key_text(base + 1, width), key_text(base + n, width))
-    try:
-        append_once(amplify(current, n, order, specs, defaults), table, run_id, asdict(entry))
-    except TypeError:
-        # New keys of another type than the column's: found before any row is written.
-        entry = LogEntry(rid, "rejected", "key_type")
-        record_run(spark, table, run_id, asdict(entry))
-        return entry, None
+    append_once(amplify(first_rows.rows(current, order, n), n, order, specs, defaults), table, run_id, asdict(entry))
+    done = committed_runs(spark, table, run_id)[run_id]
     maxima.appended(bases, n, lookup.literals(request["t_owner"], request["t_table"], resets))
-    return entry, _committed_rows(spark, table, current.schema, committed_runs(spark, table, run_id)[run_id])
+    first_rows.appended([f"{table}/{name}" for name in done["files"]])
+    return entry, _committed_rows(spark, table, current.schema, done)
 
 
 def pending_requests(
@@ -207,6 +249,7 @@ def apply_pending(
     committed = committed_runs(spark, table, run_ids=[f"{run_name}-{int(r['request_id'])}" for r in accepted])
     maxima = maxima or KeyMaxima()
     lookup = DefaultsLookup.for_requests(dictionary, accepted)
+    first_rows = FirstRows(max([int(r["n_rows"]) for r in accepted if f"{run_name}-{int(r['request_id'])}" not in committed], default=0))
     entries: list[LogEntry] = []
     added: list[str] = []
     for req in rows:
@@ -214,7 +257,7 @@ def apply_pending(
             entries.append(LogEntry(int(req["request_id"]), req["status"], req["reason"]))
             continue
         entry, new = apply_request(
-            spark, table, req, dictionary, run_name, started, order_first, committed, maxima, lookup
+            spark, table, req, dictionary, run_name, started, order_first, committed, maxima, lookup, first_rows
         )
         entries.append(entry)
         if new is not None:
@@ -223,13 +266,18 @@ def apply_pending(
 
 
 def quarantine_rejected(requests: DataFrame, entries: list[LogEntry], quarantine: str, run_name: str) -> None:
-    """Append every rejected request with its reason to ``quarantine``, once per request id."""
-    rejected = [e for e in entries if e.status == "rejected"]
-    done = committed_runs(requests.sparkSession, quarantine, run_ids=[f"{run_name}-{e.request_id}" for e in rejected])
-    for e in rejected:
-        if f"{run_name}-{e.request_id}" not in done:
-            row = requests.where(F.col("request_id") == e.request_id).withColumn("reason", F.lit(e.reason))
-            append_once(row, quarantine, f"{run_name}-{e.request_id}", {"reason": e.reason})
+    """Append the rejected requests with their reasons to ``quarantine``, each request id once."""
+    spark = requests.sparkSession
+    reasons = {e.request_id: e.reason for e in entries if e.status == "rejected"}
+    if not reasons:
+        return
+    told = spark.createDataFrame(list(reasons.items()), "request_id long, reason string")
+    rows = requests.join(told, "request_id").select(*requests.columns, "reason")
+    if any(not name.startswith("_") for name in FileSystem(spark, quarantine).records(quarantine)):
+        rows = rows.join(spark.read.parquet(quarantine).select("request_id"), "request_id", "left_anti").select(*rows.columns)
+    if not rows.isEmpty():
+        # One file, which appears as a whole: after a stop, either all of its requests are there or none.
+        append_once(rows.coalesce(1), quarantine, f"{run_name}-rejected-{uuid.uuid4().hex}")
 
 
 def log_frame(spark: SparkSession, entries: list[LogEntry]) -> DataFrame:

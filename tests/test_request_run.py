@@ -154,3 +154,27 @@ def test_requests_that_cannot_be_written_do_not_stop_the_queue(spark, tmp_path):
     rows, log = run_requests(spark, table, reqs, d, stored=("APP", "ITEMS"))
     assert [(r["request_id"], r["k"]) for r in rows.collect()] == [(3, " 004")]
     assert {r["request_id"]: r["status"] for r in log.collect()} == {1: "rejected", 2: "rejected", 3: "accepted"}
+
+
+def test_later_requests_copy_what_earlier_ones_added(spark, tmp_path):
+    _, d, _ = _setup(spark, tmp_path)
+    table, quarantine = str(tmp_path / "many"), str(tmp_path / "quarantine")
+    rows = [(f"{k:03d}", f"c{k}", None, T) for k in range(10, 40)]
+    spark.createDataFrame(rows, DATA_SCHEMA).repartition(3).write.parquet(table)
+    counts = {1: 4, 2: 7, 3: 1, 4: 7, 5: 5}
+    bad = [_req(8, None, day=8), _req(9, 1, ext=(), day=9)]
+    reqs = spark.createDataFrame([*(_req(rid, n, day=rid) for rid, n in counts.items()), *bad], REQ_SCHEMA)
+    run = lambda: run_requests(spark, table, reqs, d, quarantine=quarantine, order_first="k", stored=("APP", "ITEMS"))
+    new, _ = run()
+    held, expected, greatest = [r[:2] for r in rows], [], 39
+    for rid, n in counts.items():
+        copied = [(f" {greatest + j:03d}", code) for j, (_, code) in enumerate(sorted(held)[:n], 1)]
+        expected += [(rid, *row) for row in copied]
+        held, greatest = held + copied, greatest + n
+    assert sorted(tuple(r) for r in new.select("request_id", "k", "code").collect()) == sorted(expected)
+
+    run()
+    assert spark.read.parquet(table).count() == len(held)
+    stored = spark.read.parquet(quarantine)
+    assert sorted((r["request_id"], r["reason"]) for r in stored.collect()) == [(8, "bad_count"), (9, "no_key")]
+    assert len(stored.inputFiles()) == 1
