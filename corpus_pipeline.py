@@ -1,6 +1,11 @@
 """Preparing a training corpus: clean, deduplicate, decontaminate and pack documents.
 
 Each stage reads what the one before it kept, so every stage can be rerun alone.
+
+All stages take null and empty texts, repeated rows, empty tables and columns of their
+own beside the usual ones.  A null text counts as empty.  All empty texts are copies of
+one another, so one of them stays; it is neither toxic nor near any other text.  Repeated
+rows are copies too.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from tablegrow.sources.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those the toxicity model rejects."""
+    """Documents without those the toxicity model rejects; without labels all stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return without_toxic_documents(docs, training_labels(labels, "toxic", 3, 1))
 
