@@ -78,17 +78,20 @@ def resolved_order(df: DataFrame, order_by: Sequence[OrderItem]) -> list[OrderIt
     return out
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the tables behind ``df``, without those of unknown size; no job runs."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return sum(s for s in sizes if s < UNKNOWN_BYTES)
+
+
 def input_splits(df: DataFrame) -> int:
     """About how many tasks read the tables behind ``df``, from their sizes; no job runs.
 
     Inputs of unknown size count as one task's share.
     """
-    spark = df.sparkSession
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
-    size = sum(s for s in sizes if s < UNKNOWN_BYTES)
-    per_task = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    return max(1, -(-size // per_task))
+    per_task = int(df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return max(1, -(-input_bytes(df) // per_task))
 
 
 def source_order(df: DataFrame, first: str | None = None) -> list[str]:
