@@ -12,7 +12,7 @@ Fan-out strategy for ``n > m``:
 
 * few copies per source row (``ceil(n / m)`` up to ``MAX_COPIES_PER_ROW``): each
   numbered source row is exploded into its copies where it lies, with no
-  shuffle of the output; the source is spread over more tasks first when the
+  shuffle of the output; a small source is spread over more tasks first when the
   copies would make tasks too large;
 * many copies (a small source made very large): the output positions come from
   ``spark.range(1, n + 1)``, split evenly across tasks, and are equi-joined to
@@ -39,7 +39,7 @@ from tablegrow.operators.columns import (
     resolve_columns,
     resolve_keys,
 )
-from tablegrow.operators.ordering import first_rows_counted, input_splits, number_rows_counted
+from tablegrow.operators.ordering import first_rows_counted, input_bytes, input_splits, number_rows_counted
 
 J = "__tg_j"
 SRC = "__tg_src"
@@ -50,6 +50,8 @@ RN = "__tg_rn"
 MAX_COPIES_PER_ROW = 64
 # Output rows per task the fan-out aims for.
 ROWS_PER_TASK = 4_000_000
+# A source up to this stored size is spread over more tasks before it is copied; a larger one is read by many tasks anyway.
+SPREAD_BYTES = 64 << 20
 
 
 def _plan(df: DataFrame, keys, defaults) -> tuple[dict[str, KeySpec], dict[str, Any]]:
@@ -115,7 +117,7 @@ def fan_out(numbered: DataFrame, m: int, n: int, rn: str) -> DataFrame:
     copies = -(-n // m)
     if copies <= MAX_COPIES_PER_ROW:
         parts = max(1, -(-n // ROWS_PER_TASK))
-        src = numbered.repartition(parts) if parts > input_splits(numbered) else numbered
+        src = numbered.repartition(parts) if parts > input_splits(numbered) and input_bytes(numbered) <= SPREAD_BYTES else numbered
         out = src.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(COPY))
         # Copy index times m can pass 2^31 on large tables: compute in 64 bits.
         offset = F.col(COPY).cast("long") * F.lit(m).cast("long")

@@ -127,3 +127,13 @@ def test_fan_out_positions_beyond_32_bits(spark, monkeypatch):
     numbered = spark.createDataFrame([(1,), (2,), (3,)], "rn long")
     got = sorted(r[amp.J] for r in amp.fan_out(numbered, m, 3 * m, "rn").collect())
     assert got == sorted(rn + c * m for rn in (1, 2, 3) for c in range(3))
+
+
+def test_only_a_small_source_is_spread_before_it_is_copied(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(amp, "ROWS_PER_TASK", 10)
+    spark.range(1, 101).write.parquet(str(tmp_path / "numbered"))
+    numbered = spark.read.parquet(str(tmp_path / "numbered"))
+    plan = lambda: amp.fan_out(numbered, 100, 300, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan()
+    monkeypatch.setattr(amp, "SPREAD_BYTES", 0)
+    assert "Exchange" not in plan()
