@@ -36,7 +36,11 @@ def contracts_without_clones(spark: SparkSession, tables_dir: str, removed: str
     others = [c for c in rows.columns if c != KEY]
     marked = rows.withColumn("__tg_generated", F.coalesce(F.col(KEY).rlike(GENERATED_KEY), F.lit(False)))
     generated, loaded = marked.where("__tg_generated"), marked.where("NOT __tg_generated")
-    sources = loaded.select(*others).distinct().withColumn("__tg_source", F.lit(True))
+    # Only rows with the hash of a generated row can be its source; the join compares all columns.
+    likeness = F.xxhash64(*others).alias("__tg_hash")
+    hashes = materialize(generated.select(likeness).distinct(), "hashes")
+    like = loaded.select(*others, likeness).join(hashes, "__tg_hash", "left_semi")
+    sources = like.select(*others).distinct().withColumn("__tg_source", F.lit(True))
     found = materialize(spread_left_join(generated, sources, others, parts=4, null_safe=True), "generated")
     if removed is not None:
         append_rows(found.where("__tg_source").select(*rows.columns), removed)

@@ -79,6 +79,16 @@ def test_repaired_keys_are_unique_and_stay(spark, source, tmp_path):
     assert again.where("rekeyed OR old_key <> kyk_cst_kanren_no").isEmpty() and again.count() == repaired.count()
 
 
+def test_only_rows_like_a_generated_one_are_compared(spark, source, copy, monkeypatch):
+    folder = copy("card_contracts")
+    growth.contracts_cloned(spark, f"{folder}/card_contracts.parquet", 5)
+    compared = []
+    join = contract_repair.spread_left_join
+    monkeypatch.setattr(contract_repair, "spread_left_join", lambda rows, facts, *a, **k: compared.append(facts.count()) or join(rows, facts, *a, **k))
+    contract_repair.contracts_without_clones(spark, folder)
+    assert compared[0] <= 5
+
+
 def test_clones_are_set_aside(spark, source, copy, tmp_path):
     folder = copy("card_contracts")
     growth.contracts_cloned(spark, f"{folder}/card_contracts.parquet", 40)
