@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tablegrow.functions.keys import format_key, key_fits, parse_key
 from tablegrow.operators.joining import spread_left_join
-from tablegrow.operators.ordering import number_rows, number_rows_counted
+from tablegrow.operators.ordering import number_rows_counted
 from tablegrow.plans.contracts import CLONE_KEY_WIDTH, CONTRACT_COLUMNS, CONTRACT_ORDER, KEY, KEY_VALUE_SQL, contract_order, contracts
 from tablegrow.sources.sinks import append_rows
 from tablegrow.sources.storage import materialize
 
 #: The text of a key that a clone run generated: a sign slot and 11 digits.
 GENERATED_KEY = r"\A[ -][0-9]{11}\z"
+#: Up to this many fresh keys are sent to every task.
+BROADCAST_KEYS = 2_000_000
 OTHER_COLUMNS = CONTRACT_COLUMNS.split(", ", 1)[1]
 
 CONTRACTS_WITHOUT_CLONES_SQL = f"""
@@ -75,14 +77,15 @@ def contract_keys_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered, _ = number_rows_counted(usable, contract_order(rows), "__tg_rn")
     # One row per key value, found by its number: a value that very many rows share is no hot key in this join.
     keepers = numbered.where("__tg_value IS NOT NULL").groupBy("__tg_value").agg(F.min("__tg_rn").alias("__tg_rn")).select("__tg_rn")
-    first = materialize(numbered.join(keepers.withColumn("__tg_first", F.lit(True)), "__tg_rn", "left"), "first-keys")
-    base = first.agg(F.max("__tg_value")).first()[0] or 0
-    kept = first.where("__tg_first").withColumn("__tg_key", F.col("__tg_value"))
-    fresh = number_rows(first.where("__tg_first IS NULL"), ["__tg_rn"], "__tg_i").withColumn("__tg_key", F.lit(base) + F.col("__tg_i"))
-    both = kept.unionByName(fresh.drop("__tg_i"))
+    others = numbered.select("__tg_rn").join(keepers, "__tg_rn", "left_anti")
+    fresh, n = number_rows_counted(others, ["__tg_rn"], "__tg_i")
+    base = numbered.agg(F.max("__tg_value")).first()[0] or 0
+    # Two integers for each row that needs a key: while they are few, the whole rows stay where they are.
+    both = numbered.join(F.broadcast(fresh) if n <= BROADCAST_KEYS else fresh, "__tg_rn", "left")
+    both = both.withColumn("__tg_key", F.coalesce(F.lit(base) + F.col("__tg_i"), F.col("__tg_value")))
     return both.select(
         F.col(KEY).alias("old_key"),
-        F.col("__tg_first").isNull().alias("rekeyed"),
+        F.col("__tg_i").isNotNull().alias("rekeyed"),
         format_key("__tg_key", CLONE_KEY_WIDTH).alias(KEY),
         *[F.col(f"`{c}`") for c in rows.columns if c != KEY],
     )

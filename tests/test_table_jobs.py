@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablegrow.operators import ordering
 from tablegrow.operators.ranges import join_ranges
 from tablegrow.plans import contract_repair, growth, key_conflicts, mixtures, order_tables
+from tablegrow.sources.storage import materialize
 from tests.conftest import rows_of
 from tests.sql_compare import duckdb_over, same_result
 
@@ -79,6 +81,17 @@ def test_repaired_keys_are_unique_and_stay(spark, source, tmp_path):
     assert again.where("rekeyed OR old_key <> kyk_cst_kanren_no").isEmpty() and again.count() == repaired.count()
 
 
+def test_whole_rows_are_written_once_to_repair_keys(spark, source, monkeypatch):
+    written = []
+    for module in (ordering, contract_repair):
+        monkeypatch.setattr(module, "materialize", lambda df, label: written.append(len(df.columns)) or materialize(df, label))
+    contract_repair.contract_keys_repaired(spark, source[0])
+    assert sum(n > 10 for n in written) == 1
+    # The same rows when there are too many fresh keys to send them to every task.
+    monkeypatch.setattr(contract_repair, "BROADCAST_KEYS", 0)
+    check(contract_repair.contract_keys_repaired(spark, source[0]), source[1], contract_repair.CONTRACT_KEYS_REPAIRED_SQL)
+
+
 def test_only_rows_like_a_generated_one_are_compared(spark, source, copy, monkeypatch):
     folder = copy("card_contracts")
     growth.contracts_cloned(spark, f"{folder}/card_contracts.parquet", 5)
