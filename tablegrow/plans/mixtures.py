@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegrow.functions.keys import format_key
+from tablegrow.operators.cloning import MAX_COPIES_PER_ROW
 from tablegrow.operators.columns import derive_bases, replace_columns
 from tablegrow.operators.generate import expand_counts
 from tablegrow.operators.ordering import first_rows, number_rows, number_rows_counted
@@ -72,10 +73,15 @@ def contracts_to_shares(spark: SparkSession, tables_dir: str, percent: Mapping[s
     table = spark.createDataFrame(facts, "__tg_status string, __tg_want long, __tg_size long, __tg_low long, __tg_before long")
     placed = numbered.join(F.broadcast(table), "__tg_status").withColumn("__tg_p", F.col("__tg_rn") - F.col("__tg_low") + 1)
     times = F.floor((F.col("__tg_want") - F.col("__tg_p")) / F.col("__tg_size")) + 1
-    copied = expand_counts(placed.where("__tg_p <= __tg_want"), times, "__tg_turn", start=0)
+    placed = placed.where("__tg_p <= __tg_want")
+    # Rows with few copies are copied where they lie; only those of rare statuses are spread over tasks first.
+    few = F.col("__tg_want") <= F.col("__tg_size") * MAX_COPIES_PER_ROW
+    copied = placed.where(few).withColumn("__tg_turn", F.explode(F.sequence(F.lit(0).cast("long"), times - 1)))
+    if any(want > size * MAX_COPIES_PER_ROW for _, want, size, _, _ in facts):
+        copied = copied.unionByName(expand_counts(placed.where(~few), times, "__tg_turn", start=0))
     number = F.col("__tg_before") + F.col("__tg_p") + F.col("__tg_turn") * F.col("__tg_size")
     new = replace_columns(copied, {KEY: format_key(F.lit(base) + number, CLONE_KEY_WIDTH)}).select(*rows.columns)
-    new = materialize(new, "shares")
+    # The numbered rows are read from files of their own, so the append cannot change what is returned.
     append_rows(new, table_path(tables_dir, "card_contracts"))
     return new
 

@@ -142,6 +142,17 @@ def test_contracts_follow_the_wanted_shares(spark, source, copy):
     assert table(spark, folder, "card_contracts").count() == 2 * before
 
 
+def test_only_rare_statuses_are_spread_before_they_are_copied(spark, source, monkeypatch):
+    spread, expand = [], mixtures.expand_counts
+    monkeypatch.setattr(mixtures, "expand_counts", lambda *a, **k: spread.append(1) or expand(*a, **k))
+    monkeypatch.setattr(mixtures, "append_rows", lambda df, target: df)
+    mixtures.contracts_to_shares(spark, source[0], {"10": 100})
+    assert not spread
+    monkeypatch.setattr(mixtures, "MAX_COPIES_PER_ROW", 1)
+    check(mixtures.contracts_to_shares(spark, source[0]), source[1], mixtures.CONTRACTS_TO_SHARES_SQL)
+    assert spread
+
+
 def test_shares_sum_to_the_total():
     assert mixtures.shares_of(7, {"a": 40, "b": 30, "c": 20, "d": 10}) == {"a": 3, "b": 2, "c": 1, "d": 1}
     for total in range(60):
