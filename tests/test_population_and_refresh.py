@@ -86,3 +86,11 @@ def test_copies_follow_their_source(spark, tmp_path):
     assert stored() == [(1, 1, 113, "a"), (2, 1, 114, "a")]
     gone = refresh.refresh_copies(make([]), target, "id", 100, copies=2)
     assert gone.isEmpty() and stored() == []
+
+
+def test_only_single_columns_are_dealt_by_value(spark, data_dir, monkeypatch):
+    widths, join = [], population.spread_left_join
+    monkeypatch.setattr(population, "spread_left_join", lambda rows, *a, **k: widths.append(len(rows.columns)) or join(rows, *a, **k))
+    monkeypatch.setattr(population, "append_rows", lambda df, target: df)
+    population.contract_population_amplified(spark, f"{data_dir}/sf0.001")
+    assert widths == [2, 2, 2, 2]
