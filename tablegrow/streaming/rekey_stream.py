@@ -86,10 +86,14 @@ def rekey_stream(
     key: str = "kyk_cst_kanren_no",
     base: int = 20000136,
     width: int | None = 11,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start keying the Parquet files appended to ``source_dir``; new_key = base + k, k = 1, 2, ..."""
+    """Start keying the Parquet files appended to ``source_dir``; new_key = base + k, k = 1, 2, ...
+
+    A micro-batch takes all files that have arrived, since its fixed cost is the same for one
+    file and for many; ``max_files_per_trigger`` sets a limit.
+    """
     fs = FileSystem(spark, checkpoint)
     fs.mkdirs(checkpoint)
     # The stream's name lives in its checkpoint: a restart keeps it, a new checkpoint is a new stream.

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from tablegrow.plans.request_run import run_requests
+from tablegrow.sources.sinks import committed_runs
 from tablegrow.streaming import rekey_stream, serve_requests, served_rows
 from tablegrow.streaming.rekey_stream import issue_ordinals
 from tests.test_request_run import DATA_SCHEMA, DICT, DICT_SCHEMA, REQ_SCHEMA, T, _req
@@ -97,3 +98,12 @@ def test_a_run_gets_the_ordinals_it_was_issued_again(spark, tmp_path):
     assert issue_ordinals(spark, sink, 2, "b-0") == 3
     assert issue_ordinals(spark, sink, 3, "a-0") == 0
     assert issue_ordinals(spark, sink, 1, "a-1") == 5
+
+
+def test_rekey_stream_takes_a_backlog_of_files_in_one_batch(spark, tmp_path):
+    source, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    for i in range(4):
+        _append_file(spark, [(str(i), i)], source, "k string, v int")
+    rekey_stream(spark, source, sink, str(tmp_path / "ckpt"), key="k", base=0, width=3).awaitTermination()
+    assert sorted(r["new_key"] for r in spark.read.parquet(sink).collect()) == [" 001", " 002", " 003", " 004"]
+    assert len(committed_runs(spark, sink)) == 1
