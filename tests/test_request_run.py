@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from tablegrow.operators import ordering
 from tablegrow.plans.growth import grow_in_rounds
 from tablegrow.plans.request_run import run_requests
 from tablegrow.plans.requests import request_checks
-from tablegrow.sources.storage import FileSystem
+from tablegrow.sources.storage import FileSystem, materialize
 
 T = dt.datetime(2026, 3, 1)
 DATA_SCHEMA = "k string, code string, flag string, stamp timestamp_ntz"
@@ -178,3 +180,33 @@ def test_later_requests_copy_what_earlier_ones_added(spark, tmp_path):
     stored = spark.read.parquet(quarantine)
     assert sorted((r["request_id"], r["reason"]) for r in stored.collect()) == [(8, "bad_count"), (9, "no_key")]
     assert len(stored.inputFiles()) == 1
+
+
+def _grown(rows, rounds, text):
+    """The grown table by definition: every round copies the sorted table under the next keys."""
+    base, rows = max((int(k) for k, _ in rows if k is not None), default=0), list(rows)
+    for _ in range(rounds):
+        rows.sort(key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+        rows += [(f" {base + j:011d}" if text else base + j, v) for j, (_, v) in enumerate(rows, start=1)]
+        base += len(rows) // 2
+    return sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize(
+    "keys, sorts",
+    [
+        (["00000000007", " 00000000009", None, "5", " 00000000002", None], 1),
+        # The second key is a shorter text that sorts between the new keys ' 00000000019' and ' 00000000020'.
+        ([" 00000000009", " 0000000002", "3"], 3),
+        ([4, -2, None, 9], 1),
+    ],
+)
+def test_rounds_sort_the_original_rows_once(spark, tmp_path, monkeypatch, keys, sorts):
+    numbered = []
+    monkeypatch.setattr(ordering, "materialize", lambda df, label: numbered.append(label) or materialize(df, label))
+    rows, text = list(zip(keys, range(len(keys)))), any(isinstance(k, str) for k in keys)
+    table = str(tmp_path / "t")
+    spark.createDataFrame(rows, f"k {'string' if text else 'long'}, v int").write.parquet(table)
+    out = grow_in_rounds(spark, table, 3, "k", 11 if text else None)
+    assert sorted(((r["k"], r["v"]) for r in out.collect()), key=repr) == _grown(rows, 3, text)
+    assert len(numbered) == sorts
