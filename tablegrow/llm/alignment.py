@@ -1,9 +1,9 @@
 """Aligning the tokens of two tokenizers over the same text.
 
 A byte-level BPE file of the ``tokenizers`` library (A) and a ``sentencepiece`` model (B)
-encode each text.  The libraries say where a token lies: in characters for A, in bytes for
-B.  Inside a character, and for tokens that stand for single bytes, the token's own bytes
-say where it ends.  Where tokens of both end at the same byte, the text is cut into groups.
+encode each text.  The bytes that a text's tokens stand for, one after another, are the
+text itself, so they say where each token ends.  Where tokens of both end at the same byte,
+the text is cut into groups.
 
 No token of either tokenizer crosses from a visible character into a space.  So texts are
 cut there, and a process encodes and aligns every distinct piece once, many at a time.
@@ -11,8 +11,9 @@ cut there, and a process encodes and aligns every distinct piece once, many at a
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain
 
@@ -22,30 +23,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegrow.llm.bpe import byte_symbols, read_tokenizer, tokenizer_path
+from tablegrow.llm.bpe import PieceEncoder, byte_symbols, read_tokenizer, tokenizer_path
 from tablegrow.llm.text_arrays import runs
 from tablegrow.sources.storage import materialize
 
-#: Between a visible character and spaces that a visible character follows.
-_CUT = re.compile(r"(?<=\S)(?= +\S)")
+#: The first space after a visible character, if a visible character follows the spaces.
+_CUT = re.compile(r"(?<=\S) (?= *\S)")
+#: Spaces that are not alone between visible characters.
+_OTHER_SPACE = re.compile(r"\s | \s|^ | $")
+#: New pieces encoded as one text.
+JOINED = 64
 #: Distinct pieces, and characters of them, remembered per process; the memory is emptied when full, which changes no result.
 MAX_PIECES, MAX_CHARS = 400_000, 8_000_000
 #: Linked id pairs whose counts are sent to all tasks, at about 30 bytes each; more are dealt out with the links.
 MAX_PAIRS = 4_000_000
 
 
-def token_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where tokens end, in bytes: at the end of their span, or after their own bytes if the next one continues their character.
-
-    ``starts`` and ``ends`` are spans in bytes, ``sizes`` the lengths of the tokens' own bytes.
-    """
-    whole = (starts < ends) & np.append(starts[1:] >= ends[:-1], True)
-    # The last token before each one that ends with its span, and all own bytes since.
-    last = np.maximum.accumulate(np.where(whole, np.arange(1, len(ends) + 1), 0))
-    own = np.append(0, np.cumsum(sizes))
-    return np.append(0, ends)[last] + own[1:] - own[last]
-
-
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All of ``starts[0] .. starts[0] + counts[0] - 1``, then those of the next range, and so on."""
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
@@ -58,30 +51,24 @@ def _repeats(groups: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarra
     return keys & 0xFFFFFFFF, uses, np.cumsum(sizes) - sizes, sizes
 
 
-def _numbers(spans: Iterable[list[tuple[int, int]]]) -> np.ndarray:
-    """Lists of spans as one array with two columns."""
-    return np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64).reshape(-1, 2)
-
-
 class PairedTokenizers:
     """Two tokenizers and the alignment of every piece of text seen."""
 
     def __init__(self, a_spec: str, b_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(a_spec)
-        self.a.encode_special_tokens = True
-        symbols = byte_symbols()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, number in self.a.get_vocab().items():
+        self.a = PieceEncoder(a_spec, plain=True)
+        parts, symbols = json.loads(a_spec), byte_symbols()
+        vocab = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
+        self.a_bytes = [b""] * (max(vocab.values()) + 1)
+        for token, number in vocab.items():
             self.a_bytes[number] = bytes(symbols[c] for c in token) if all(c in symbols for c in token) else token.encode()
         self.b = SentencePieceProcessor(model_proto=b_model)
         names = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(name[3:5], 16)]) if self.b.is_byte(k) else name.replace("▁", " ").encode() for k, name in enumerate(names)
         ]
-        self.cuttable = not any(re.search("[^▁]▁", name) for name in names)
+        self.cuttable = self.a.cuttable and not any(re.search("[^▁]▁", name) for name in names)
         self.size = len(self.a_bytes) * len(self.b_bytes)
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in own]) for own in (self.a_bytes, self.b_bytes))
         most = max(len(self.a_bytes), len(names))
@@ -98,31 +85,40 @@ class PairedTokenizers:
         # Links of all pieces, one after another: the pair of ids and its repeats.
         self.firsts, self.pairs, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _encoded(self, pieces: list[str], joined: int) -> tuple[list[str], list[int], list[int], list[str]]:
+        """Pieces whose bytes both tokenizers keep, with all their ids of A and of B, and the other pieces.
+
+        Up to ``joined`` pieces are encoded as one text.  White space at a piece's end
+        would go on in the next piece, so such a piece ends its text.
+        """
+        ends = [k for k, p in enumerate(pieces, 1) if p[-1].isspace()] if joined > 1 else []
+        cuts = sorted({*range(0, len(pieces), joined), *ends, len(pieces)})
+        parts = [pieces[low:high] for low, high in zip(cuts, cuts[1:])]
+        texts = ["".join(own) for own in parts]
+        kept, a_ids, b_ids, lost = [], [], [], []
+        for own, text, y in zip(parts, texts, self.b.encode([t[1:] for t in texts], num_threads=1)):
+            x, raw = self.a.encode(text), text.encode()
+            if b"".join(map(self.a_bytes.__getitem__, x)) == raw == b"".join(map(self.b_bytes.__getitem__, y)):
+                kept += own
+                a_ids += x
+                b_ids += y
+            else:
+                lost += own
+        return kept, a_ids, b_ids, lost
+
     def _learn(self, pieces: list[str]) -> None:
         """Align new pieces, which all start with a space that B adds itself."""
-        a = self.a.encode_batch(pieces, add_special_tokens=False)
-        b = self.b.encode([p[1:] for p in pieces], return_type="offset_mapping", return_bytes=True, num_threads=1)
-        raw, a_lists, b_lists = [p.encode() for p in pieces], [x.ids for x in a], [y["ids"] for y in b]
-        kept = [
-            b"".join(map(self.a_bytes.__getitem__, x)) == own == b"".join(map(self.b_bytes.__getitem__, y))
-            for x, y, own in zip(a_lists, b_lists, raw)
-        ]
-        good = [k for k, ok in enumerate(kept) if ok]
+        good, a_ids, b_ids, lost = self._encoded(pieces, JOINED if self.cuttable else 1)
+        if lost and self.cuttable:
+            more, a_more, b_more, lost = self._encoded(lost, 1)
+            good, a_ids, b_ids = good + more, a_ids + a_more, b_ids + b_more
+        pieces, n = good + lost, len(good)
         sizes, texts, links = np.zeros((len(pieces), 4), np.int64), [""] * len(pieces), np.zeros(len(pieces), np.int64)
         if good:
-            joined = np.frombuffer(b"".join(raw[k] for k in good), np.uint8)
-            piece_ends = np.cumsum([len(raw[k]) for k in good])
-            before = np.append(0, piece_ends[:-1])
-            n_a, n_b = (np.array([len(own[k]) for k in good]) for own in (a_lists, b_lists))
-            a_ids, b_ids = (np.fromiter(chain.from_iterable(own[k] for k in good), np.int64) for own in (a_lists, b_lists))
-            a_spans = _numbers(a[k].offsets for k in good)
-            b_spans = _numbers(b[k]["offsets"] for k in good)
-            # Characters to bytes, over all pieces as one text.
-            byte_of = np.append(np.flatnonzero((joined & 0xC0) != 0x80), len(joined))
-            chars = np.repeat(np.searchsorted(byte_of, before), n_a)
-            a_ends = token_ends(byte_of[a_spans[:, 0] + chars], byte_of[a_spans[:, 1] + chars], self.a_sizes[a_ids])
-            shift = np.repeat(before + 1, n_b)
-            b_ends = token_ends(b_spans[:, 0] + shift, b_spans[:, 1] + shift, self.b_sizes[b_ids])
+            piece_ends = np.cumsum([len(p.encode()) for p in good])
+            a_ids, b_ids = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+            a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+            n_a, n_b = (np.diff(np.searchsorted(ends, piece_ends, side="right"), prepend=0) for ends in (a_ends, b_ends))
             cuts = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends]
             a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
             group_ends = np.searchsorted(cuts, piece_ends, side="right")
@@ -137,32 +133,37 @@ class PairedTokenizers:
             both = np.concatenate([[0], np.cumsum(per_group[0] * per_group[1])])
             distinct = np.concatenate([[0], np.cumsum(x_sizes * y_sizes)])
             group_starts = np.append(0, group_ends[:-1])
-            sizes[good] = np.stack([n_a, n_b, group_ends - group_starts, both[group_ends] - both[group_starts]], axis=1)
-            links[good] = distinct[group_ends] - distinct[group_starts]
+            sizes[:n] = np.stack([n_a, n_b, group_ends - group_starts, both[group_ends] - both[group_starts]], axis=1)
+            links[:n] = distinct[group_ends] - distinct[group_starts]
             self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
             # Ids with the mark that follows each: a comma inside a group's side, a bar after A's, a semicolon after B's.
             a_marked = np.where(np.append(a_group[1:] == a_group[:-1], False), self.spelled[","][a_ids], self.spelled["|"][a_ids])
             b_marked = np.where(np.append(b_group[1:] == b_group[:-1], False), self.spelled[","][b_ids], self.spelled[";"][b_ids])
             order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
             marked, ends = np.concatenate([a_marked, b_marked])[order].tolist(), np.cumsum(n_a + n_b).tolist()
-            for k, low, high in zip(good, [0, *ends], ends):
-                texts[k] = "".join(marked[low:high])
-        self.known.update(zip(pieces, range(len(self.texts), len(self.texts) + len(pieces))))
+            texts[:n] = ["".join(marked[low:high]) for low, high in zip([0, *ends], ends)]
+        self.known.update(zip((p[1:] for p in pieces), range(len(self.texts), len(self.texts) + len(pieces))))
         self.chars += sum(map(len, pieces))
-        self.sizes, self.kept = np.concatenate([self.sizes, sizes]), np.concatenate([self.kept, np.array(kept, bool)])
+        self.sizes, self.kept = np.concatenate([self.sizes, sizes]), np.concatenate([self.kept, np.arange(len(pieces)) < n])
         self.firsts = np.concatenate([self.firsts, self.firsts[-1] + np.cumsum(links)])
         self.texts += texts
 
+    def _pieces(self, text: str) -> list[str]:
+        if not self.cuttable:
+            return [text]
+        return _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+
     def pieces(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all texts, and how many each has: none if it is empty or a tokenizer doesn't keep its bytes."""
         if len(self.texts) > MAX_PIECES or self.chars > MAX_CHARS:
             self.forget()
-        parts = [(_CUT.split(" " + t) if self.cuttable else [" " + t]) if t else [] for t in texts]
-        new = list(dict.fromkeys(p for own in parts for p in own if p not in self.known))
+        # Without the space in front of each piece.
+        parts = [self._pieces(t) if t else [] for t in texts]
+        new = [" " + p for p in set(chain.from_iterable(parts)).difference(self.known)]
         for low in range(0, len(new), 20_000):
             self._learn(new[low : low + 20_000])
         counts = np.array([len(own) for own in parts])
-        numbers = np.fromiter((self.known[p] for own in parts for p in own), np.int64, counts.sum())
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, counts.sum())
         row = np.repeat(np.arange(len(parts)), counts)
         lost = np.bincount(row, weights=~self.kept[numbers], minlength=len(parts)) > 0
         return numbers[~lost[row]], np.where(lost, 0, counts)

@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from functools import cached_property
 
 #: Distinct pieces remembered per process; the memory is emptied when full, which changes no result.
 MAX_PIECES = 600_000
@@ -46,10 +47,8 @@ class PieceEncoder:
 
     def __init__(self, spec: str, plain: bool = False):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(spec)
-        self.library.encode_special_tokens = plain
+        self.spec, self.plain = spec, plain
         parts = json.loads(spec)
         self.special = [] if plain else [t["content"] for t in parts["added_tokens"]]
         model, split = parts["model"], parts["pre_tokenizer"] or {}
@@ -71,7 +70,17 @@ class PieceEncoder:
         self.ids: dict[str, bytes] = {}
         self.counts: dict[str, int] = {}
 
-    def _encode(self, piece: str) -> list[int]:
+    @cached_property
+    def library(self):
+        """The tokenizers library's encoder, loaded for the few texts that need it."""
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.spec)
+        library.encode_special_tokens = self.plain
+        return library
+
+    def encode(self, piece: str) -> list[int]:
+        """Token ids of a text, encoded as a whole."""
         hard = len(piece) >= LONG_SPACE and _LONG_SPACE.search(piece)
         if self.fast is None or hard or any(s in piece for s in self.special):
             return self.library.encode(piece, add_special_tokens=False).ids
@@ -89,13 +98,13 @@ class PieceEncoder:
         first, *rest = self._pieces(text)
         known = self.counts
         try:
-            return len(self._encode(first)) + sum(map(known.__getitem__, rest))
+            return len(self.encode(first)) + sum(map(known.__getitem__, rest))
         except KeyError:
             if len(known) > MAX_PIECES:
                 known.clear()
             for piece in set(rest).difference(known):
-                known[piece] = len(self._encode(" " + piece))
-            return len(self._encode(first)) + sum(map(known.__getitem__, rest))
+                known[piece] = len(self.encode(" " + piece))
+            return len(self.encode(first)) + sum(map(known.__getitem__, rest))
 
     def text(self, ids: list[int]) -> str:
         """The text that the ids of a whole text stand for."""
@@ -108,14 +117,14 @@ class PieceEncoder:
         if not text:
             return b""
         first, *rest = self._pieces(text)
-        known, head = self.ids, array("I", self._encode(first)).tobytes()
+        known, head = self.ids, array("I", self.encode(first)).tobytes()
         try:
             return head + b"".join(map(known.__getitem__, rest))
         except KeyError:
             if len(known) > MAX_PIECES:
                 known.clear()
             for piece in set(rest).difference(known):
-                known[piece] = array("I", self._encode(" " + piece)).tobytes()
+                known[piece] = array("I", self.encode(" " + piece)).tobytes()
             return head + b"".join(map(known.__getitem__, rest))
 
 

@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 
 from tablegrow.llm import minhash_groups, ranking
-from tablegrow.llm.alignment import aligned_tokens
-from tablegrow.llm.bpe import byte_symbols
+from tablegrow.llm.alignment import PairedTokenizers, aligned_tokens
+from tablegrow.llm.bpe import byte_symbols, read_tokenizer, tokenizer_path
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 WORDS = "the old house by a river was sold again in spring while rain fell on its garden and roof for days".split()
@@ -127,6 +127,21 @@ def test_alignment_equals_whole_text_encoding(docs):
     assert aligned_tokens(docs.limit(0)).isEmpty()
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    with open(tokenizer_path(None, "piece_bpe_32k.model"), "rb") as f:
+        both = PairedTokenizers(read_tokenizer(), f.read())
+    calls, encode = [], both.a.encode
+    monkeypatch.setattr(both.a, "encode", lambda text: calls.append(text) or encode(text))
+    # Made-up words; one holds a character that the second tokenizer changes, one text ends in white space.
+    words = [f"wo{k}rd{k % 7}" for k in range(3000)]
+    numbers, held = both.pieces([" ".join(words), "ends here  \n", "not▁kept", "  two  spaces"])
+    assert len(calls) < 200 and held[0] == 3000 and held[2] == 0
+    assert [both.texts[k] for k in numbers] == [
+        "".join(f"{','.join(map(str, x))}|{','.join(map(str, y))};" for x, y in own)
+        for own in plain_alignment([*words, "ends", "here  \n", "  two", " spaces"])
+    ]
+
+
 def plain_groups(texts, words, percent):
     sets = []
     for text in texts:
