@@ -14,7 +14,7 @@ from array import array
 from functools import cached_property
 
 #: Distinct pieces remembered per process; the memory is emptied when full, which changes no result.
-MAX_PIECES = 600_000
+MAX_PIECES = 200_000
 
 #: White space of this length goes to the tokenizers library; the faster encoder's pattern matcher runs out of stack on a million of it.
 LONG_SPACE = 10_000

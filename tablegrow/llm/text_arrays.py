@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in runs of about this many bytes; one longer text is a run of its own.
 RUN_BYTES = 2_000_000
+#: Words are hashed in blocks of about this many bytes, each of which takes some 40 bytes of memory meanwhile.
+HASH_BYTES = 1 << 18
 
 _BYTES = np.random.default_rng(20240611).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -74,13 +76,18 @@ class Words:
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         lengths = self.ends - self.starts
-        first = np.cumsum(lengths) - lengths
-        within = np.arange(lengths.sum()) - np.repeat(first, lengths)
         powers = np.full(int(lengths.max()), _BASE)
         powers[0] = 1
         powers = np.multiply.accumulate(powers)
-        letters = _BYTES[self.data[within + np.repeat(self.starts, lengths)]]
-        return mixed(np.add.reduceat(letters * powers[within], first))
+        held, out = np.cumsum(lengths), np.empty(len(lengths), np.uint64)
+        cuts = np.unique([0, *np.searchsorted(held, np.arange(HASH_BYTES, held[-1], HASH_BYTES)), len(lengths)])
+        for low, high in zip(cuts.tolist(), cuts[1:].tolist()):
+            own = lengths[low:high]
+            first = np.cumsum(own) - own
+            within = np.arange(own.sum()) - np.repeat(first, own)
+            letters = _BYTES[self.data[within + np.repeat(self.starts[low:high], own)]]
+            out[low:high] = np.add.reduceat(letters * powers[within], first)
+        return mixed(out)
 
 
 def split_words(column: pa.Array, word_bytes: np.ndarray) -> Words:

@@ -35,6 +35,8 @@ MAX_BYTES = 40_000_000
 #: Most documents of each label in which words are counted.
 MAX_COUNTED = 100_000
 ROUNDS = 25
+#: Words are tagged in blocks of about this many, cut between texts, each of which takes some 200 bytes of memory meanwhile.
+BLOCK_WORDS = 1 << 17
 #: Fewest toxic documents with a toxic word, and the least log-likelihood ratio (G) of its uses; chance exceeds it once in 3,000 times.
 MIN_TOXIC = 3
 MIN_RATIO = 13.0
@@ -45,14 +47,15 @@ START_WEIGHT = 8.0
 def word_features(words: Words) -> np.ndarray:
     """Weight slots of each word: the word and its beginnings."""
     length = words.ends - words.starts
-    out, key = [words.hashes() & np.uint64(SLOTS - 1)], np.zeros(len(length), np.uint64)
+    out, key = np.empty((len(length), 1 + len(BEGINNINGS)), np.int64), np.zeros(len(length), np.uint64)
+    out[:, 0] = words.hashes() & np.uint64(SLOTS - 1)
     for k in range(max(BEGINNINGS)):
         has = length > k
         at = words.data[np.minimum(words.starts + k, len(words.data) - 1)].astype(np.uint64) if len(length) else key
         key = np.where(has, mixed(key * np.uint64(257) + at + np.uint64(1)), key)
         if k + 1 in BEGINNINGS:
-            out.append(mixed(key + np.uint64(k)) & np.uint64(SLOTS - 1))
-    return np.stack(out, axis=1).astype(np.int64)
+            out[:, 1 + BEGINNINGS.index(k + 1)] = mixed(key + np.uint64(k)) & np.uint64(SLOTS - 1)
+    return out
 
 
 def _follow(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
@@ -96,9 +99,17 @@ class ToxicField:
         return np.exp(np.clip(self.weights[features].sum(axis=1) + self.bias, -30, 30))
 
     def marginals(self, odds: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability that each word is toxic, and expected tag changes, by forward-backward."""
-        if not len(odds):
-            return np.zeros(0), np.zeros((2, 2))
+        """Probability that each word is toxic, and expected tag changes."""
+        firsts, toxic, changes = np.flatnonzero(begins), np.empty(len(odds)), np.zeros((2, 2))
+        cuts = np.searchsorted(firsts, np.arange(0, len(odds), BLOCK_WORDS))
+        cuts = np.unique([*firsts[cuts[cuts < len(firsts)]], len(odds)]).tolist()
+        for low, high in zip(cuts, cuts[1:]):
+            toxic[low:high], own = self._block_marginals(odds[low:high], begins[low:high])
+            changes += own
+        return toxic, changes
+
+    def _block_marginals(self, odds: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same of whole texts at once, by forward-backward."""
         (t00, t01), (t10, t11) = np.exp(self.change)
         inner = ~begins
         forward = _follow(np.where(inner, odds * t11, 0), np.where(inner, odds * t01, odds), inner * t10, np.where(inner, t00, 1.0))

@@ -4,12 +4,14 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablegrow.llm import exact_duplicates as exact_module
-from tablegrow.llm import set_links
+from tablegrow.llm import set_links, toxicity
 from tablegrow.llm.bpe import PieceEncoder, read_tokenizer
 from tablegrow.llm.chat import conversation_digests, escape, format_conversations, unescape
 from tablegrow.llm.decontamination import find_benchmark_text, without_benchmark_text
@@ -19,6 +21,7 @@ from tablegrow.llm.main_text import blocks, extract_main_text
 from tablegrow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tablegrow.llm.packing import best_fit, pack_documents
 from tablegrow.llm.quality import score_quality
+from tablegrow.llm.text_arrays import split_words
 from tablegrow.llm.token_counts import count_tokens
 from tablegrow.llm.toxicity import score_toxicity, without_toxic_documents
 from tablegrow.llm.url_rules import PAGE_RULES, judge_urls, labelled_urls
@@ -276,6 +279,34 @@ def test_toxic_words_of_a_small_topic_are_learned(spark):
     assert {r["doc_id"] for r in scored if r["score"] >= 0.7} == set(range(0, 2400, 4))
 
 
+def _peak(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashing_and_tagging_take_little_memory():
+    texts = pa.array([" ".join(f"{k * n:x}" for k in range(400)) for n in range(1, 2001)])
+    words = split_words(texts, set_links.WORD_BYTES)
+    assert _peak(words.hashes) < 10 * len(words.data)
+    begins = np.append(True, words.row[1:] != words.row[:-1])
+    odds = np.random.default_rng(2).random(len(begins))
+    assert _peak(lambda: toxicity.ToxicField().marginals(odds, begins)) < 60 * len(odds)
+
+
+def test_tags_do_not_depend_on_the_block_size(monkeypatch):
+    draw = np.random.default_rng(4)
+    odds, begins = draw.random(500), np.append(True, draw.random(499) < 0.1)
+    model = toxicity.ToxicField(change=np.array([[0.3, -0.2], [-0.4, 0.5]]))
+    whole = model.marginals(odds, begins)
+    for size in (1, 7, 499):
+        monkeypatch.setattr(toxicity, "BLOCK_WORDS", size)
+        assert all(np.allclose(x, y, rtol=1e-12) for x, y in zip(model.marginals(odds, begins), whole))
+
+
 def test_quality_separates_junk(spark):
     rng = random.Random(6)
     rows = [(k, " ".join(rng.choices(WORDS, k=50)) if k % 2 else "!!! " * rng.randint(20, 60)) for k in range(200)] + [(900, None), (901, "")]
