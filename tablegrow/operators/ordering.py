@@ -35,6 +35,9 @@ SMALL_TOP_K = 10_000
 # merged rows the input is first cut down to a sampled prefix of the order.
 MAX_MERGED_ROWS = 1_000_000
 
+# Stored size of the rows that one task sorts; in memory they take several times as much.
+SORT_BYTES = 32 << 20
+
 # Spark gives inputs without statistics a size beyond this.
 UNKNOWN_BYTES = 1 << 60
 
@@ -127,10 +130,10 @@ def _numbered_stage(df: DataFrame, order_by: Sequence[OrderItem]) -> tuple[DataF
     keys = order_columns(df, order_by)
     tied = df.withColumn(TIE, F.rand(TIE_SEED))
     order = [*keys, F.col(TIE).asc()]
-    splits = input_splits(df)
-    if splits > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        # As many sort partitions as input splits, so each sorts about one split of data.
-        ranged = tied.repartitionByRange(splits, *order)
+    parts = -(-input_bytes(df) // SORT_BYTES)
+    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # Large tables: each task sorts few enough rows to hold them in memory.
+        ranged = tied.repartitionByRange(parts, *order)
     else:
         # The session's partition count; adaptive execution merges ranges that come out small.
         ranged = tied.repartitionByRange(*order)

@@ -140,3 +140,13 @@ def test_large_first_rows_falls_back_when_cut_is_too_tight(spark, monkeypatch):
 def test_top_k_takes_names_in_any_letter_case(spark, k):
     rows = top_k(spark.range(20_000).withColumnRenamed("id", "k"), ["K"], k)
     assert (rows.count(), rows.agg({"k": "max"}).first()[0]) == (k, k - 1)
+
+
+def test_a_large_table_is_sorted_in_small_shares(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "numbers")
+    spark.range(0, 50_000, 1, 4).select((F.col("id") * 7919 % 50_000).alias("k")).write.parquet(path)
+    monkeypatch.setattr(ordering, "SORT_BYTES", 10_000)
+    table = spark.read.parquet(path)
+    numbered = number_rows(table, ["k"])
+    assert len(numbered.inputFiles()) >= ordering.input_bytes(table) // 10_000 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert (numbered.count(), numbered.where("rn = k + 1").count()) == (50_000, 50_000)
